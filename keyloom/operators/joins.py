@@ -1,0 +1,45 @@
+"""Joins to dimension tables, broadcasting a side only behind a checked size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task. Above it the
+# join is left to the planner (a shuffle join, or a broadcast chosen by
+# adaptive execution from measured sizes).
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``), so it stops
+    early on a large input. A larger ``df`` is returned unchanged.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    left_on: Sequence[str],
+    right_on: Sequence[str],
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to a keyed ``dimension`` on equal keys.
+
+    ``how`` is ``left`` (a miss keeps the fact with nulls), ``inner`` (a miss
+    drops it), ``left_semi`` or ``left_anti``. The dimension's key columns are
+    dropped from the output when their names differ from the facts'.
+    """
+    dim = broadcast_if_small(dimension, max_broadcast_rows)
+    cond = [facts[lc] == dim[rc] for lc, rc in zip(left_on, right_on)]
+    joined = facts.join(dim, on=cond, how=how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    for rc in right_on:
+        joined = joined.drop(dim[rc])
+    return joined
