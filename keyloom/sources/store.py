@@ -40,12 +40,16 @@ class Layout:
     ``partition_by``: directory partitions (low-cardinality, never null).
     ``cluster_by``: columns rows are range-partitioned on, so a value's rows
     sit in few files. ``sort_by``: order inside each file, after the
-    partition and cluster columns.
+    partition and cluster columns; a name prefixed with ``-`` sorts
+    descending.
     """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    sort_by: tuple[Column, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+    def sort_columns(self) -> list[Column]:
+        return [F.desc(s[1:]) if s.startswith("-") else F.asc(s) for s in self.sort_by]
 
 
 @dataclass(frozen=True)
@@ -99,8 +103,8 @@ class TableStore:
         if layout is not None:
             placed = [*layout.partition_by, *layout.cluster_by]
             if placed:
-                df = df.repartitionByRange(*[F.col(c) for c in placed], *layout.sort_by)
-            df = df.sortWithinPartitions(*[F.col(c) for c in placed], *layout.sort_by)
+                df = df.repartitionByRange(*[F.col(c) for c in placed], *layout.sort_columns())
+            df = df.sortWithinPartitions(*[F.col(c) for c in placed], *layout.sort_columns())
         writer = df.write.format(self.fmt).options(**self.options).mode("overwrite")
         if layout is not None and layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
