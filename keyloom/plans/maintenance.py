@@ -207,8 +207,11 @@ def run_albums_by_country(spark: SparkSession, folder: str, store: TableStore |
 
 def run_albums_for_country_year(spark: SparkSession, folder: str, store: TableStore | None = None,
                                 country: str = DEFAULT_COUNTRY, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Read one (country, year) slice of ``albums_by_country``, building the table
+    from the folder's albums first if the store does not have it yet."""
     store = _store(spark, folder, store)
-    run_albums_by_country(spark, folder, store)
+    if not store.exists(spark, "albums_by_country"):
+        run_albums_by_country(spark, folder, store)
     return albums_for_country_year(spark, store, country, year)
 
 

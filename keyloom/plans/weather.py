@@ -324,8 +324,13 @@ def run_station_readings_range(spark: SparkSession, folder: str, store: TableSto
                                station: str = DEFAULT_RANGE_STATION,
                                start: tuple = DEFAULT_RANGE_START,
                                end: tuple = DEFAULT_RANGE_END) -> DataFrame:
-    """Load the readings, then read one station's hours in range from the table."""
-    weather = run_load_weather(spark, folder, store)
+    """Read one station's hours in range from ``raw_weather_data``, loading the
+    folder's readings first if the store does not have the table yet."""
+    store = _store(spark, folder, store)
+    if store.exists(spark, "raw_weather_data"):
+        weather = store.read(spark, "raw_weather_data", schemas.RAW_WEATHER_DATA)
+    else:
+        weather = run_load_weather(spark, folder, store)
     return station_readings_range(weather, station, start, end)
 
 

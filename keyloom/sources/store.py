@@ -150,6 +150,9 @@ class TableStore:
         stored = self.read(spark, table, schema)
         partitioned = layout is not None and bool(layout.partition_by)
         if partitioned:
+            # The new rows are used twice (which partitions they touch, and the
+            # merge), so they are materialised once.
+            df = reliable_checkpoint(df)
             parts = list(layout.partition_by)
             touched = broadcast_if_small(df.select(*parts).distinct())
             stored = stored.join(touched, on=parts, how="left_semi")
