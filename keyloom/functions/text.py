@@ -107,3 +107,8 @@ def parse_list_literal(c) -> Column:
     """
     quoted = F.regexp_extract_all(_col(c), F.lit(r"'((?:[^']|'')*)'"), 1)
     return F.transform(quoted, lambda s: F.regexp_replace(s, "''", "'"))
+
+
+def as_set(c) -> Column:
+    """A list read as a set: distinct elements in ascending order; null gives empty."""
+    return F.array_sort(F.array_distinct(F.coalesce(_col(c), F.array().cast("array<string>"))))

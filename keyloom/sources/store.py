@@ -99,6 +99,12 @@ class TableStore:
         df = spark.read.format(self.fmt).options(**self.options).schema(schema).load(self.path(table))
         return df.select(*[f.name for f in schema.fields])
 
+    def register_views(self, spark: SparkSession, tables: Mapping[str, T.StructType],
+                       prefix: str = "") -> None:
+        """Expose stored tables to Spark SQL as temporary views named ``prefix + table``."""
+        for table, schema in tables.items():
+            self.read(spark, table, schema).createOrReplaceTempView(prefix + table)
+
     def _write(self, df: DataFrame, table: str, layout: Layout | None, dynamic: bool) -> None:
         if layout is not None:
             placed = [*layout.partition_by, *layout.cluster_by]
