@@ -145,3 +145,39 @@ def test_dedup_stream_counts_each_id_once(spark, scratch, sf0001):
     got = stream.counter_totals(spark, table)
     want = messages.keyword_counts_dedup(msgs)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _write_messages(path, rows):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.table({
+        "msg_id": pa.array([r[0] for r in rows], pa.int64()),
+        "created_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "received_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+        "text": pa.array([r[3] for r in rows], pa.string()),
+    })
+    pq.write_table(table, path)
+
+
+def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
+    src = os.path.join(scratch, "stream_src_watermark")
+    os.makedirs(src, exist_ok=True)
+    # Made-up messages for the test, one file per micro-batch.
+    _write_messages(os.path.join(src, "part00.parquet"), [
+        (1, _t("2024-01-01 01:00:01"), _t("2024-01-01 01:00:01"), "love"),
+        (2, _t("2024-01-01 01:00:06"), _t("2024-01-01 01:00:06"), "love")])
+    _write_messages(os.path.join(src, "part01.parquet"), [
+        (3, _t("2024-01-01 01:10:00"), _t("2024-01-01 01:10:00"), "hate")])
+    _write_messages(os.path.join(src, "part02.parquet"), [
+        (4, _t("2024-01-01 01:00:02"), _t("2024-01-01 01:10:01"), "love"),
+        (5, _t("2024-01-01 01:09:30"), _t("2024-01-01 01:10:01"), "love")])
+    _write_messages(os.path.join(src, "part03.parquet"), [
+        (6, _t("2024-01-01 02:00:00"), _t("2024-01-01 02:00:00"), "x")])
+    table, ckpt = os.path.join(scratch, "watermark_table"), os.path.join(scratch, "watermark_ckpt")
+    s = stream.read_message_stream(spark, src, "part*.parquet", max_files_per_trigger=1)
+    stream.start_watermarked_counter(spark, s, table, ckpt, delay_seconds=60,
+                                     available_now=True).awaitTermination()
+    got = sorted(tuple(r) for r in stream.counter_totals(spark, table).collect())
+    assert got == [("hate", "2024-01-01 01:10:05", 1), ("love", "2024-01-01 01:00:05", 1),
+                   ("love", "2024-01-01 01:00:10", 1), ("love", "2024-01-01 01:09:35", 1)]
