@@ -183,16 +183,17 @@ def run_clean_performers(spark: SparkSession, folder: str, store: TableStore | N
 
 
 def run_distinct_death_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_death_dates(music.loaded_performers(spark, folder))
+    return distinct_death_dates(music.loaded_performers(spark, folder, ["died"]))
 
 
 def run_date_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return date_shapes(music.loaded_performers(spark, folder))
+    return date_shapes(music.loaded_performers(spark, folder, ["born", "died"]))
 
 
 def run_albums_by_decade_and_country_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return music.albums_by_decade_and_country(
-        music.loaded_albums(spark, folder), clean_performers(music.loaded_performers(spark, folder))
+        music.loaded_albums(spark, folder, ["performer", "year"]),
+        clean_performers(music.loaded_performers(spark, folder, list(CLEANED_COLUMNS))),
     )
 
 

@@ -42,14 +42,26 @@ ALBUM_COLUMNS = [f.name for f in schemas.ALBUMS.fields]
 
 # ---------------------------------------------------------------- loading
 
-def load_performers(delivery: DataFrame) -> DataFrame:
-    """The performers table: one row per name, from its latest delivered line."""
-    return latest_per_key(delivery, ["name"], "line_no", PERFORMER_COLUMNS)
+def _keep(all_columns: list, key: str, columns) -> list:
+    if columns is None:
+        return all_columns
+    return [key] + [c for c in all_columns if c in columns and c != key]
 
 
-def load_albums(delivery: DataFrame) -> DataFrame:
-    """The albums table: one row per title, from its latest delivered line."""
-    return latest_per_key(delivery, ["title"], "line_no", ALBUM_COLUMNS)
+def load_performers(delivery: DataFrame, columns=None) -> DataFrame:
+    """The performers table: one row per name, from its latest delivered line.
+
+    ``columns`` restricts the output to the name plus those columns. Copies
+    of a line are identical, so the survivor's values are the same; reading
+    fewer columns lets the scan prune the rest.
+    """
+    return latest_per_key(delivery, ["name"], "line_no", _keep(PERFORMER_COLUMNS, "name", columns))
+
+
+def load_albums(delivery: DataFrame, columns=None) -> DataFrame:
+    """The albums table: one row per title, from its latest delivered line
+    (restricted to the title plus ``columns`` when given)."""
+    return latest_per_key(delivery, ["title"], "line_no", _keep(ALBUM_COLUMNS, "title", columns))
 
 
 def load_countries(delivery: DataFrame) -> DataFrame:
@@ -294,16 +306,23 @@ def unlisted_performer_countries(performers: DataFrame, countries: DataFrame) ->
 
 # ---------------------------------------------------------------- runners
 
+# Columns each report needs from the loaded tables.
+_TYPED_STYLES = ["type", "styles"]
+_CREDITS = ["performer", "year"]
+
+
 def _store(spark: SparkSession, folder: str, store: TableStore | None) -> TableStore:
     return store or TableStore.for_folder(spark, folder)
 
 
-def loaded_performers(spark: SparkSession, folder: str) -> DataFrame:
-    return load_performers(deliveries.performers(spark, folder))
+def loaded_performers(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Loaded performers of a delivery folder (name plus ``columns``, or all)."""
+    return load_performers(deliveries.performers(spark, folder), columns)
 
 
-def loaded_albums(spark: SparkSession, folder: str) -> DataFrame:
-    return load_albums(deliveries.albums(spark, folder))
+def loaded_albums(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Loaded albums of a delivery folder (title plus ``columns``, or all)."""
+    return load_albums(deliveries.albums(spark, folder), columns)
 
 
 def _refresh(store: TableStore, spark: SparkSession, df: DataFrame, table: str, schema) -> DataFrame:
@@ -331,60 +350,63 @@ def run_load_countries(spark: SparkSession, folder: str, store: TableStore | Non
 
 def run_performers_by_style(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``performers_by_style`` table."""
-    result = performers_by_style(loaded_performers(spark, folder))
+    result = performers_by_style(loaded_performers(spark, folder, ["styles"]))
     return _refresh(_store(spark, folder, store), spark, result, "performers_by_style",
                     schemas.PERFORMERS_BY_STYLE)
 
 
 def run_style_distribution(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``performers_distribution_by_style`` table."""
-    result = style_distribution(loaded_performers(spark, folder))
+    result = style_distribution(loaded_performers(spark, folder, _TYPED_STYLES))
     return _refresh(_store(spark, folder, store), spark, result,
                     "performers_distribution_by_style", schemas.STYLE_COUNTS)
 
 
 def run_top_styles_with_others(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``top10_styles`` table."""
-    result = top_styles_with_others(style_distribution(loaded_performers(spark, folder)))
+    result = top_styles_with_others(style_distribution(loaded_performers(spark, folder, _TYPED_STYLES)))
     return _refresh(_store(spark, folder, store), spark, result, "top10_styles", schemas.TOP_STYLES)
 
 
 def run_style_rank_within_type(spark: SparkSession, folder: str) -> DataFrame:
-    return style_rank_within_type(style_distribution(loaded_performers(spark, folder)))
+    return style_rank_within_type(style_distribution(loaded_performers(spark, folder, _TYPED_STYLES)))
 
 
 def run_albums_by_decade_and_country(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``albums_by_decade_and_country`` table."""
-    result = albums_by_decade_and_country(loaded_albums(spark, folder), loaded_performers(spark, folder))
+    result = albums_by_decade_and_country(loaded_albums(spark, folder, _CREDITS),
+                                          loaded_performers(spark, folder, ["country"]))
     return _refresh(_store(spark, folder, store), spark, result, "albums_by_decade_and_country",
                     schemas.DECADE_COUNTRY_COUNTS)
 
 
 def run_albums_by_decade_and_country_sql(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``albums_by_decade_and_country_sql`` table."""
-    result = albums_by_decade_and_country_sql(loaded_albums(spark, folder), loaded_performers(spark, folder))
+    result = albums_by_decade_and_country_sql(loaded_albums(spark, folder, _CREDITS),
+                                              loaded_performers(spark, folder, ["country"]))
     return _refresh(_store(spark, folder, store), spark, result,
                     "albums_by_decade_and_country_sql", schemas.DECADE_COUNTRY_COUNTS)
 
 
 def run_albums_by_decade_and_album_country(spark: SparkSession, folder: str) -> DataFrame:
-    return albums_by_decade_and_album_country(loaded_albums(spark, folder))
+    return albums_by_decade_and_album_country(loaded_albums(spark, folder, ["year", "country"]))
 
 
 def run_albums_by_style_and_decade(spark: SparkSession, folder: str) -> DataFrame:
-    return albums_by_style_and_decade(loaded_albums(spark, folder), loaded_performers(spark, folder))
+    return albums_by_style_and_decade(loaded_albums(spark, folder, _CREDITS),
+                                      loaded_performers(spark, folder, ["styles"]))
 
 
 def run_albums_per_performer(spark: SparkSession, folder: str) -> DataFrame:
-    return albums_per_performer(loaded_albums(spark, folder))
+    return albums_per_performer(loaded_albums(spark, folder, ["performer"]))
 
 
 def run_top_performers_by_albums(spark: SparkSession, folder: str) -> DataFrame:
-    return top_performers_by_albums(albums_per_performer(loaded_albums(spark, folder)))
+    return top_performers_by_albums(albums_per_performer(loaded_albums(spark, folder, ["performer"])))
 
 
 def run_orphan_albums(spark: SparkSession, folder: str) -> DataFrame:
-    return orphan_albums(loaded_albums(spark, folder), loaded_performers(spark, folder))
+    return orphan_albums(loaded_albums(spark, folder, ["performer"]), loaded_performers(spark, folder, []))
 
 
 def run_album_title_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,15 +418,15 @@ def run_performer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_performers_per_style(spark: SparkSession, folder: str) -> DataFrame:
-    return performers_per_style(loaded_performers(spark, folder))
+    return performers_per_style(loaded_performers(spark, folder, ["styles"]))
 
 
 def run_approx_distinct_performers_per_style(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_performers_per_style(loaded_performers(spark, folder))
+    return approx_distinct_performers_per_style(loaded_performers(spark, folder, ["styles"]))
 
 
 def run_unlisted_performer_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return unlisted_performer_countries(loaded_performers(spark, folder),
+    return unlisted_performer_countries(loaded_performers(spark, folder, ["country"]),
                                         deliveries.countries(spark, folder))
 
 

@@ -88,15 +88,16 @@ def run_search_term_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_search_albums_by_term(spark: SparkSession, folder: str) -> DataFrame:
-    return search_albums_by_term(music.loaded_albums(spark, folder))
+    return search_albums_by_term(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 
 def run_search_performers_by_style(spark: SparkSession, folder: str) -> DataFrame:
-    return search_performers_by_style(music.loaded_performers(spark, folder))
+    return search_performers_by_style(
+        music.loaded_performers(spark, folder, ["type", "country", "styles"]))
 
 
 def run_search_albums_year_range(spark: SparkSession, folder: str) -> DataFrame:
-    return search_albums_year_range(music.loaded_albums(spark, folder))
+    return search_albums_year_range(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -49,9 +49,11 @@ READINGS_LAYOUT = Layout(
 
 # ---------------------------------------------------------------- loading
 
-def load_stations(delivery: DataFrame) -> DataFrame:
-    """The station table: one row per id from its latest line, values unchanged."""
-    return latest_per_key(delivery, ["id"], "line_no", STATION_COLUMNS)
+def load_stations(delivery: DataFrame, columns=None) -> DataFrame:
+    """The station table: one row per id from its latest line, values unchanged
+    (the id plus ``columns`` when given)."""
+    keep = STATION_COLUMNS if columns is None else ["id"] + [c for c in STATION_COLUMNS if c in columns]
+    return latest_per_key(delivery, ["id"], "line_no", keep)
 
 
 def load_sky_codes(delivery: DataFrame) -> DataFrame:
@@ -59,26 +61,34 @@ def load_sky_codes(delivery: DataFrame) -> DataFrame:
     return delivery.select("code", "condition")
 
 
-def latest_readings(delivery: DataFrame) -> DataFrame:
-    """One delivered reading per key (the latest line), with the delivered types."""
-    columns = [c for c in delivery.columns if c != "line_no"]
-    return latest_per_key(delivery, READING_KEY, "line_no", columns)
+def latest_readings(delivery: DataFrame, columns=None) -> DataFrame:
+    """One delivered reading per key (the latest line), with the delivered types.
 
+    ``columns`` restricts the measures carried along, so the scan reads only
+    the key, ``line_no`` and those measures.
+    """
+    values = [c for c in delivery.columns if c not in READING_KEY and c != "line_no"]
+    if columns is not None:
+        values = [c for c in values if c in columns]
+    return latest_per_key(delivery, READING_KEY, "line_no", READING_KEY + values)
 
-def load_readings(delivery: DataFrame, sky_codes: DataFrame) -> DataFrame:
-    """The raw_weather_data table: latest line per key, coded fields truncated to
-    INT and the sky label added (null for a null or unknown code)."""
-    typed = latest_readings(delivery).withColumns(
-        {
-            "wind_direction": truncate_to_int("wind_direction"),
-            "sky_condition": truncate_to_int("sky_condition"),
-        }
-    )
+
+def label_sky_conditions(readings: DataFrame, sky_codes: DataFrame) -> DataFrame:
+    """Truncate the delivered sky code to INT and add its label from the lookup
+    (null for a null code or a code without a lookup row)."""
+    typed = readings.withColumn("sky_condition", truncate_to_int("sky_condition"))
     labels = broadcast_if_small(
         sky_codes.select(F.col("code"), F.col("condition").alias("sky_condition_text"))
     )
     labelled = typed.join(labels, typed["sky_condition"] == labels["code"], "left")
-    return labelled.select(*RAW_COLUMNS)
+    return labelled.drop("code")
+
+
+def load_readings(delivery: DataFrame, sky_codes: DataFrame) -> DataFrame:
+    """The raw_weather_data table: latest line per key, coded fields truncated to
+    INT and the sky label added (null for a null or unknown code)."""
+    typed = latest_readings(delivery).withColumn("wind_direction", truncate_to_int("wind_direction"))
+    return label_sky_conditions(typed, sky_codes).select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- means
@@ -134,30 +144,39 @@ def monthly_weather_means_by_country(readings: DataFrame, stations: DataFrame) -
 
 def monthly_weather_means(
     readings: DataFrame, stations: DataFrame, country: str = DEFAULT_COUNTRY,
-    months: tuple[int, int] = DEFAULT_MONTHS,
+    months: tuple[int, int] = DEFAULT_MONTHS, load=None,
 ) -> DataFrame:
     """Per year_month of the month range: mean temperature and pressure over every
-    reading of the ``country``'s stations, ordered by year_month."""
+    reading of the ``country``'s stations, ordered by year_month.
+
+    ``readings`` are loaded readings, or delivered ones together with
+    ``load`` (for example :func:`latest_readings`): the month and station
+    filters touch key columns only, so they run before the latest line per key
+    is picked and shrink that shuffle.
+    """
     return _country_period_means(readings, stations, country, months, ["year", "month"],
-                                 year_month_label("year", "month").alias("year_month"))
+                                 year_month_label("year", "month").alias("year_month"), load)
 
 
 def daily_weather_means(
     readings: DataFrame, stations: DataFrame, country: str = DEFAULT_COUNTRY,
-    months: tuple[int, int] = DEFAULT_MONTHS,
+    months: tuple[int, int] = DEFAULT_MONTHS, load=None,
 ) -> DataFrame:
     """Per calendar day of the month range: mean temperature and pressure over the
-    ``country``'s stations, ordered by day."""
+    ``country``'s stations, ordered by day (``load`` as in
+    :func:`monthly_weather_means`)."""
     return _country_period_means(readings, stations, country, months, ["year", "month", "day"],
-                                 day_label("year", "month", "day").alias("day_label"))
+                                 day_label("year", "month", "day").alias("day_label"), load)
 
 
-def _country_period_means(readings, stations, country, months, period, label):
+def _country_period_means(readings, stations, country, months, period, label, load):
     measures = ["temperature", "pressure"]
-    in_range = readings.where(F.col("month").between(months[0], months[1]))
-    per_station = measure_sums(in_range, ["weather_station", *period], measures)
     ids = _country_stations(stations, country).select("id")
-    located = per_station.join(ids, per_station["weather_station"] == ids["id"], "left_semi")
+    in_range = readings.where(F.col("month").between(months[0], months[1]))
+    located = in_range.join(ids, in_range["weather_station"] == ids["id"], "left_semi")
+    if load is not None:
+        located = load(located)
+    located = measure_sums(located, ["weather_station", *period], measures)
     pooled = _merge_sums(located, period, measures).select(label, *[
         c for m in measures for c in (f"{m}__sum", f"{m}__n")
     ])
@@ -247,13 +266,14 @@ def approx_monthly_temperature_quantiles(
 
 # ---------------------------------------------------------------- runners
 
-def loaded_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return load_stations(deliveries.weather_stations(spark, folder))
+def loaded_stations(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return load_stations(deliveries.weather_stations(spark, folder), columns)
 
 
-def loaded_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest delivered reading per key, typed as delivered (floats for codes)."""
-    return latest_readings(deliveries.readings(spark, folder))
+def loaded_readings(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Latest delivered reading per key, typed as delivered (floats for codes),
+    carrying only ``columns`` among the measures when given."""
+    return latest_readings(deliveries.readings(spark, folder), columns)
 
 
 def loaded_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,40 +300,48 @@ def run_load_weather(spark: SparkSession, folder: str, store: TableStore | None
     return store.read(spark, "raw_weather_data", schemas.RAW_WEATHER_DATA)
 
 
+def _two_measures(delivery: DataFrame) -> DataFrame:
+    return latest_readings(delivery, ["temperature", "pressure"])
+
+
 def run_monthly_weather_means(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_weather_means(loaded_readings(spark, folder), loaded_stations(spark, folder))
+    return monthly_weather_means(deliveries.readings(spark, folder),
+                                 loaded_stations(spark, folder, ["country_code"]), load=_two_measures)
 
 
 def run_daily_weather_means(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_weather_means(loaded_readings(spark, folder), loaded_stations(spark, folder))
+    return daily_weather_means(deliveries.readings(spark, folder),
+                               loaded_stations(spark, folder, ["country_code"]), load=_two_measures)
 
 
 def run_monthly_weather_means_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_weather_means_by_country(loaded_readings(spark, folder), loaded_stations(spark, folder))
+    return monthly_weather_means_by_country(loaded_readings(spark, folder, ["temperature", "pressure"]),
+                                            loaded_stations(spark, folder, ["country_code"]))
 
 
 def run_station_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
-    return station_monthly_means(loaded_readings(spark, folder))
+    return station_monthly_means(loaded_readings(spark, folder, CONTINUOUS_MEASURES))
 
 
 def run_latest_readings_per_station(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_readings_per_station(loaded_readings(spark, folder))
+    return latest_readings_per_station(loaded_readings(spark, folder, ["temperature"]))
 
 
 def run_readings_by_sky_condition(spark: SparkSession, folder: str) -> DataFrame:
-    return readings_by_sky_condition(loaded_weather(spark, folder))
+    return readings_by_sky_condition(label_sky_conditions(
+        loaded_readings(spark, folder, ["sky_condition"]), deliveries.sky_codes(spark, folder)))
 
 
 def run_station_code_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return station_code_anomalies(loaded_stations(spark, folder))
+    return station_code_anomalies(loaded_stations(spark, folder, ["country_code"]))
 
 
 def run_station_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return station_daily_coverage(loaded_readings(spark, folder))
+    return station_daily_coverage(loaded_readings(spark, folder, ["temperature"]))
 
 
 def run_orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return orphan_readings(loaded_readings(spark, folder), deliveries.weather_stations(spark, folder))
+    return orphan_readings(loaded_readings(spark, folder, []), deliveries.weather_stations(spark, folder))
 
 
 def run_reading_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,8 +363,8 @@ def run_station_readings_range(spark: SparkSession, folder: str, store: TableSto
 
 
 def run_approx_monthly_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_monthly_temperature_quantiles(loaded_readings(spark, folder),
-                                                loaded_stations(spark, folder))
+    return approx_monthly_temperature_quantiles(loaded_readings(spark, folder, ["temperature"]),
+                                                loaded_stations(spark, folder, ["country_code"]))
 
 
 # ---------------------------------------------------------------- reference SQL
