@@ -142,12 +142,7 @@ def keyword_counts_watermarked(messages: DataFrame, delay_seconds: int = WATERMA
     step = seconds * 1_000_000
     batch = F.floor(_micros("received_at") / F.lit(step))
     batched = messages.withColumn("__batch", batch)
-    latest = batched.groupBy("__batch").agg(F.max(_micros("created_at")).alias("__latest"))
-    # One row per arrival batch, so this ordered window spans a bounded table.
-    earlier = Window.orderBy("__batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = latest.select(
-        "__batch", (F.max("__latest").over(earlier) - F.lit(delay_seconds * 1_000_000)).alias("__mark")
-    )
+    marks = _batch_watermarks(batched, seconds, delay_seconds)
     hits = F.filter(tokenize("text"), lambda t: t.isin(*KEYWORDS))
     occ = batched.select("__batch", F.col("created_at").alias("ts"), F.explode(hits).alias("token"))
     occ = occ.select("__batch", "ts", recode("token", FOLDED_KEYWORDS, keep_unmapped=True).alias("keyword"))
@@ -158,6 +153,27 @@ def keyword_counts_watermarked(messages: DataFrame, delay_seconds: int = WATERMA
     return _label_counts(counts)
 
 
+def _batch_watermarks(batched: DataFrame, seconds: int, delay_seconds: int) -> DataFrame:
+    """(__batch, __mark): per arrival batch, the latest creation time of all earlier
+    batches minus the delay, in microseconds (null for the first batch).
+
+    The running maximum is taken in two levels so that no task orders more than
+    one day of batches: within each day, then over the days' maxima.
+    """
+    per_day = 86400 // seconds
+    latest = batched.groupBy("__batch").agg(F.max(_micros("created_at")).alias("__latest"))
+    latest = latest.withColumn("__day", F.floor(F.col("__batch") / F.lit(per_day)))
+    within = Window.partitionBy("__day").orderBy("__batch").rowsBetween(Window.unboundedPreceding, -1)
+    in_day = latest.withColumn("__before_in_day", F.max("__latest").over(within))
+    # One row per day, so this ordered window spans a small table.
+    days = latest.groupBy("__day").agg(F.max("__latest").alias("__day_latest"))
+    earlier_days = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("__day", F.max("__day_latest").over(earlier_days).alias("__before_day"))
+    joined = in_day.join(days, "__day")
+    before = F.greatest(F.col("__before_in_day"), F.col("__before_day"))
+    return joined.select("__batch", (before - F.lit(delay_seconds * 1_000_000)).alias("__mark"))
+
+
 # ---------------------------------------------------------------- runners
 
 def run_keyword_counts_batch(spark: SparkSession, folder: str) -> DataFrame:

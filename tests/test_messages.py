@@ -181,3 +181,44 @@ def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
     got = sorted(tuple(r) for r in stream.counter_totals(spark, table).collect())
     assert got == [("hate", "2024-01-01 01:10:05", 1), ("love", "2024-01-01 01:00:05", 1),
                    ("love", "2024-01-01 01:00:10", 1), ("love", "2024-01-01 01:09:35", 1)]
+
+
+def _brute_force_watermarked(rows, delay_seconds, seconds=5):
+    """Reference semantics written as a plain loop over arrival batches."""
+    import math
+    import re
+    from collections import Counter
+
+    def micros(t):
+        return int(t.timestamp()) * 1_000_000 + t.microsecond
+
+    batches = {}
+    for r in rows:
+        batches.setdefault(micros(r.received_at) // (seconds * 1_000_000), []).append(r)
+    seen_max, counts = None, Counter()
+    fold = {":)": "joy", ":-)": "joy", ":(": "sadness", ":-(": "sadness"}
+    for b in sorted(batches):
+        mark = None if seen_max is None else seen_max - delay_seconds * 1_000_000
+        for r in batches[b]:
+            created = micros(r.created_at)
+            end = (created // 1_000_000 - (created // 1_000_000) % seconds + seconds)
+            if mark is not None and end * 1_000_000 <= mark:
+                continue
+            for tok in re.split(r"[ \t\n\r\f\x0b]+", (r.text or "").lower()) if r.text is not None else []:
+                if tok in ("love", "hate", ":)", ":-)", ":(", ":-("):
+                    label = dt.datetime.fromtimestamp(end, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+                    counts[(fold.get(tok, tok), label)] += 1
+        latest = max(micros(r.created_at) for r in batches[b])
+        seen_max = latest if seen_max is None else max(seen_max, latest)
+    return sorted((k, i, c) for (k, i), c in counts.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_watermarked_matches_brute_force(spark, folder):
+    msgs = messages.deliveries.messages(spark, data_dir(folder))
+    rows = msgs.collect()
+    want = _brute_force_watermarked(rows, 600)
+    got = sorted(tuple(r) for r in messages.keyword_counts_watermarked(msgs, 600).collect())
+    assert got == want
+    days = {r.received_at.date() for r in rows}
+    assert len(days) > 1
