@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyloom import schemas
 from keyloom.operators.upsert import latest_per_key
 from keyloom.sources import deliveries
-from keyloom.sources.csv import parse_lines
+from keyloom.sources.csv import parse_lines, read_csv, with_file_order
 from keyloom.sources.store import TableStore
 
 # Positions of the CSV fields and the columns they fill.
@@ -51,6 +51,25 @@ def load_unemployment(lines: DataFrame, keep_footnotes: bool = False) -> DataFra
     return latest_per_key(typed, ["year"], "line_no", STATS_COLUMNS)
 
 
+# The CSV file's columns, by position: the eleven statistics and the notes field.
+STATS_CSV = schemas.struct(
+    *[(name, schemas.INT if t == "int" else schemas.DOUBLE) for _, name, t in STAT_FIELDS],
+    ("notes", schemas.STRING),
+)
+
+
+def load_unemployment_csv(spark, path: str, keep_footnotes: bool = False) -> DataFrame:
+    """Typed yearly statistics from CSV files with a header line.
+
+    Fields are read by position; a short line or a bad number fails the job.
+    One row per year: the line standing later in the file wins.
+    """
+    rows = with_file_order(read_csv(spark, path, STATS_CSV, header=True))
+    notes = F.coalesce(F.col("notes"), F.lit("")) if keep_footnotes else F.lit("")
+    rows = rows.withColumn("footnotes", notes)
+    return latest_per_key(rows, ["year"], "line_no", STATS_COLUMNS)
+
+
 def unemployment_rates(stats: DataFrame) -> DataFrame:
     """(year, unemployed_percentage_to_labor) in ascending year order."""
     return stats.select("year", "unemployed_percentage_to_labor").orderBy("year")

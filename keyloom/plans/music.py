@@ -23,6 +23,7 @@ from keyloom.operators.joins import broadcast_if_small
 from keyloom.operators.ranking import rank_within_groups, top_k, top_k_per_group
 from keyloom.operators.upsert import latest_per_key
 from keyloom.sources import deliveries
+from keyloom.sources.csv import read_csv, read_csv_with_list_column, with_file_order
 from keyloom.sources.store import TableStore
 
 # Performer types that the style reports keep, and the label each gets.
@@ -64,6 +65,20 @@ def load_albums(delivery: DataFrame, columns=None) -> DataFrame:
     return latest_per_key(delivery, ["title"], "line_no", _keep(ALBUM_COLUMNS, "title", columns))
 
 
+def read_performers_csv(spark, path: str, null_value: str | None = None) -> DataFrame:
+    """Headerless performer lines whose styles field holds ``['a', 'b']`` text,
+    ordered by their place in the files (quoted values may span lines)."""
+    rows = read_csv_with_list_column(spark, path, schemas.PERFORMERS, "styles",
+                                     null_value=null_value, multi_line=True)
+    return with_file_order(rows)
+
+
+def read_albums_csv(spark, path: str, null_value: str | None = None) -> DataFrame:
+    """Headerless album lines, ordered by their place in the files."""
+    return with_file_order(read_csv(spark, path, schemas.ALBUMS, null_value=null_value,
+                                    multi_line=True))
+
+
 def load_countries(delivery: DataFrame) -> DataFrame:
     """The countries table: one row per exact name."""
     return delivery.select("name").distinct()
@@ -348,6 +363,22 @@ def run_load_countries(spark: SparkSession, folder: str, store: TableStore | Non
     return _refresh(_store(spark, folder, store), spark, loaded, "countries", schemas.COUNTRIES)
 
 
+def run_load_music(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Bulk-load performers, albums and countries into their tables (each emptied
+    first); return (table, rows) for the three loaded tables."""
+    store = _store(spark, folder, store)
+    loaded = [
+        ("performers", run_load_performers(spark, folder, store)),
+        ("albums", run_load_albums(spark, folder, store)),
+        ("countries", run_load_countries(spark, folder, store)),
+    ]
+    summary = None
+    for table, df in loaded:
+        part = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows")
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
+
+
 def run_performers_by_style(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Refresh the ``performers_by_style`` table."""
     result = performers_by_style(loaded_performers(spark, folder, ["styles"]))
@@ -451,6 +482,12 @@ LOAD_PERFORMERS_DUCKDB_SQL = LOADED_PERFORMERS_DUCKDB_SQL
 LOAD_ALBUMS_DUCKDB_SQL = LOADED_ALBUMS_DUCKDB_SQL
 LOAD_COUNTRIES_DUCKDB_SQL = "SELECT DISTINCT name FROM countries"
 
+LOAD_MUSIC_DUCKDB_SQL = f"""
+SELECT 'performers' AS "table", count(*) AS "rows" FROM ({LOADED_PERFORMERS_DUCKDB_SQL})
+UNION ALL SELECT 'albums', count(*) FROM ({LOADED_ALBUMS_DUCKDB_SQL})
+UNION ALL SELECT 'countries', count(*) FROM ({LOAD_COUNTRIES_DUCKDB_SQL})
+"""
+
 PERFORMERS_BY_STYLE_DUCKDB_SQL = f"""
 WITH p AS ({LOADED_PERFORMERS_DUCKDB_SQL})
 SELECT DISTINCT style, name AS performer FROM (SELECT name, unnest(styles) AS style FROM p)

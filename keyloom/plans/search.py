@@ -62,6 +62,23 @@ def search_term_index(albums: DataFrame, performers: DataFrame) -> DataFrame:
     return album_index(albums).unionByName(performer_index(performers))
 
 
+def search_fielded(index: DataFrame, doc_type: str, field: str, term: str) -> DataFrame:
+    """Keys of the documents of ``doc_type`` whose ``field`` holds ``term``, looked
+    up in a term index (exact, case-sensitive)."""
+    hits = index.where(
+        (F.col("doc_type") == doc_type) & (F.col("field") == field) & (F.col("term") == term)
+    )
+    return hits.select("doc_key").distinct()
+
+
+def search_documents(documents: DataFrame, key: str, index: DataFrame, doc_type: str,
+                     field: str, term: str) -> DataFrame:
+    """Rows of ``documents`` whose ``field`` holds ``term`` according to ``index``,
+    matched on ``key`` with a semi join."""
+    keys = search_fielded(index, doc_type, field, term)
+    return documents.join(keys, documents[key] == keys["doc_key"], "left_semi")
+
+
 def search_albums_by_term(albums: DataFrame, term: str = DEFAULT_ALBUM_TERM) -> DataFrame:
     """Albums whose title has ``term`` among its terms (case-sensitive, whole terms)."""
     title = F.col("title")
@@ -87,6 +104,15 @@ def run_search_term_index(spark: SparkSession, folder: str) -> DataFrame:
     return search_term_index(music.loaded_albums(spark, folder), music.loaded_performers(spark, folder))
 
 
+def run_search_fielded(spark: SparkSession, folder: str, field: str = "styles",
+                       term: str = DEFAULT_STYLE_TERM) -> DataFrame:
+    """Performers found through the term index: ``term`` in ``field``."""
+    performers = music.loaded_performers(spark, folder)
+    index = performer_index(performers)
+    found = search_documents(performers, "name", index, "performer", field, term)
+    return found.select("name", "type", "country")
+
+
 def run_search_albums_by_term(spark: SparkSession, folder: str) -> DataFrame:
     return search_albums_by_term(music.loaded_albums(spark, folder, ["performer", "year"]))
 
@@ -136,6 +162,8 @@ SELECT name, type, country FROM ({_P})
 WHERE len(list_filter(styles, lambda s: list_contains(regexp_extract_all(s, {_TERM}), '{DEFAULT_STYLE_TERM}'))) > 0
 """
 
+SEARCH_FIELDED_DUCKDB_SQL = SEARCH_PERFORMERS_BY_STYLE_DUCKDB_SQL
+
 SEARCH_ALBUMS_YEAR_RANGE_DUCKDB_SQL = f"""
 SELECT title, performer, year FROM ({_A})
 WHERE year BETWEEN {DEFAULT_YEAR_RANGE[0]} AND {DEFAULT_YEAR_RANGE[1]}

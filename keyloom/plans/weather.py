@@ -17,6 +17,7 @@ from keyloom.operators.joins import broadcast_if_small
 from keyloom.operators.ranking import top_k_per_group
 from keyloom.operators.upsert import latest_per_key
 from keyloom.sources import deliveries
+from keyloom.sources.csv import read_csv, with_file_order
 from keyloom.sources.store import Layout, TableStore
 
 READING_KEY = schemas.READING_KEY
@@ -91,6 +92,18 @@ def load_readings(delivery: DataFrame, sky_codes: DataFrame) -> DataFrame:
     return label_sky_conditions(typed, sky_codes).select(*RAW_COLUMNS)
 
 
+# The readings CSV: the delivery's columns without line_no, in that order.
+# Wind direction and sky code arrive as floats such as 290.0.
+READINGS_CSV = schemas.struct(
+    *[(f.name, f.dataType) for f in schemas.READINGS_DELIVERY.fields if f.name != "line_no"]
+)
+
+
+def read_readings_csv(spark, path: str) -> DataFrame:
+    """Headerless reading lines typed by position, ordered by their place in the files."""
+    return with_file_order(read_csv(spark, path, READINGS_CSV))
+
+
 # ---------------------------------------------------------------- means
 
 def _mean(total: str, count: str) -> Column:

@@ -22,20 +22,57 @@ _NUMERIC_PATTERNS = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    header: bool = False,
+    null_value: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV files into ``schema`` by position; a malformed line fails the job."""
-    return (
+    """Read CSV files into ``schema`` by position; a malformed line fails the job.
+
+    ``header`` skips the first line of each file. ``null_value`` is the text
+    that stands for null (by default an empty unquoted field; give a marker
+    such as ``\\N`` to keep empty strings apart from nulls). ``multi_line``
+    allows quoted values that span lines; such files are read whole by one
+    task each instead of in splits.
+    """
+    reader = (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
-        .csv(path)
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
+    return reader.csv(path)
+
+
+def with_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Add ``name``, which orders rows as they stand in their files.
+
+    It is (file path, start of the file split, position within the split), so
+    a later line of a file sorts after an earlier one; it plays the part of a
+    line number when a later line must win.
+    """
+    order = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    return df.withColumn(name, order)
 
 
 def read_csv_with_list_column(
-    spark: SparkSession, path: str, schema: T.StructType, list_column: str
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    list_column: str,
+    null_value: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headerless CSV whose ``list_column`` holds ``['a', 'b']`` text.
 
@@ -46,7 +83,7 @@ def read_csv_with_list_column(
         [T.StructField(f.name, T.StringType() if f.name == list_column else f.dataType, True)
          for f in schema.fields]
     )
-    df = read_csv(spark, path, as_text)
+    df = read_csv(spark, path, as_text, null_value=null_value, multi_line=multi_line)
     return df.withColumn(list_column, parse_list_literal(F.col(list_column)))
 
 
