@@ -74,6 +74,22 @@ def cleaning_patch(performers: DataFrame) -> DataFrame:
     return joined.where(cond).select("name", *[F.col(f"new.{c}").alias(c) for c in CLEANED_COLUMNS])
 
 
+def cleaning_changes(performers: DataFrame) -> DataFrame:
+    """(column, changed): how many performers the cleaning changes in each cleaned
+    column, to size the cleaning before it is written. Columns with no change
+    are listed with 0."""
+    cleaned = {
+        "country": fill_blank("country", UNKNOWN),
+        "born": pad_partial_date("born"),
+        "died": pad_partial_date("died"),
+    }
+    counts = performers.agg(*[
+        F.count(F.when(~expr.eqNullSafe(F.col(c)), F.lit(1))).alias(c) for c, expr in cleaned.items()
+    ])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("changed")) for c in cleaned])
+    return counts.select(F.explode(pairs).alias("p")).select("p.column", "p.changed")
+
+
 def distinct_death_dates(performers: DataFrame) -> DataFrame:
     """Distinct non-blank ``died`` values, untrimmed, in ascending binary order."""
     return performers.where(is_not_blank("died")).select("died").distinct().orderBy("died")
@@ -182,6 +198,10 @@ def run_clean_performers(spark: SparkSession, folder: str, store: TableStore | N
     return store.read(spark, "performers_cleaned", schemas.PERFORMERS)
 
 
+def run_cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning_changes(music.loaded_performers(spark, folder, list(CLEANED_COLUMNS)))
+
+
 def run_distinct_death_dates(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_death_dates(music.loaded_performers(spark, folder, ["died"]))
 
@@ -245,6 +265,14 @@ SELECT name,
 FROM ({_P})
 """
 
+CLEANING_CHANGES_DUCKDB_SQL = f"""
+WITH p AS ({_P}), c AS ({CLEANED_PERFORMERS_DUCKDB_SQL})
+SELECT 'country' AS "column", count(*) FILTER (WHERE p.country IS DISTINCT FROM c.country) AS changed
+FROM p JOIN c USING (name)
+UNION ALL SELECT 'born', count(*) FILTER (WHERE p.born IS DISTINCT FROM c.born) FROM p JOIN c USING (name)
+UNION ALL SELECT 'died', count(*) FILTER (WHERE p.died IS DISTINCT FROM c.died) FROM p JOIN c USING (name)
+"""
+
 DISTINCT_DEATH_DATES_DUCKDB_SQL = f"""
 SELECT DISTINCT died FROM ({_P})
 WHERE died IS NOT NULL AND NOT {_BLANK.format(c="died")}

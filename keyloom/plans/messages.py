@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.labels import recode, utc_seconds_label, window_end_seconds
 from keyloom.functions.text import tokenize
+from keyloom.operators.ranking import top_k_per_group
 from keyloom.sources import deliveries
 
 # Tokens that are counted, and the folding of smileys into sentiments.
@@ -80,6 +81,13 @@ def keyword_counts_sliding(messages: DataFrame, length: int = SLIDING_LENGTH_SEC
     return _label_counts(counts)
 
 
+def keyword_peak_intervals(counts: DataFrame, k: int = 5) -> DataFrame:
+    """(keyword, rank, interval, count): each keyword's ``k`` busiest windows, by
+    count descending then interval ascending."""
+    top = top_k_per_group(counts, ["keyword"], [F.desc("count"), F.asc("interval")], k)
+    return top.select("keyword", F.col("rank").cast("int"), "interval", "count")
+
+
 def sentiment_per_interval(counts: DataFrame) -> DataFrame:
     """One row per interval with the love, hate, joy and sadness counts side by side."""
     wide = counts.groupBy("interval").pivot("keyword", list(REPORTED_KEYWORDS)).agg(F.sum("count"))
@@ -196,6 +204,10 @@ def run_keyword_counts_watermarked(spark: SparkSession, folder: str) -> DataFram
     return keyword_counts_watermarked(deliveries.messages(spark, folder))
 
 
+def run_keyword_peak_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_peak_intervals(run_keyword_counts_batch(spark, folder))
+
+
 def run_sentiment_per_interval(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_per_interval(run_keyword_counts_batch(spark, folder))
 
@@ -250,6 +262,13 @@ ends AS (SELECT keyword, floor(epoch_us(ts) / 5000000) * 5 + 5 + 5 * t.i AS e
 SELECT keyword, {_window_label_duckdb("e")} AS interval, count(*) AS count FROM ends GROUP BY 1, 2
 """
 
+KEYWORD_PEAK_INTERVALS_DUCKDB_SQL = f"""
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY count DESC, interval ASC) AS INTEGER) AS rank,
+       interval, count
+FROM ({KEYWORD_COUNTS_BATCH_DUCKDB_SQL})
+QUALIFY rank <= 5
+"""
+
 SENTIMENT_PER_INTERVAL_DUCKDB_SQL = f"""
 SELECT interval,
        CAST(coalesce(sum(count) FILTER (WHERE keyword = 'love'), 0) AS BIGINT) AS love,

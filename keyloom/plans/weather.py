@@ -199,6 +199,16 @@ def _country_period_means(readings, stations, country, months, period, label, lo
 
 # ---------------------------------------------------------------- other reports
 
+def station_monthly_extremes(readings: DataFrame) -> DataFrame:
+    """Per (station, year, month): lowest and highest temperature and the number of
+    readings with a temperature; extremes are null when none has one."""
+    return readings.groupBy("weather_station", "year", "month").agg(
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.count("temperature").alias("temperature_readings"),
+    )
+
+
 def latest_readings_per_station(readings: DataFrame, k: int = LATEST_READINGS) -> DataFrame:
     """Each station's ``k`` newest readings, ``recency`` 1 for the newest."""
     order = [F.desc("year"), F.desc("month"), F.desc("day"), F.desc("hour")]
@@ -336,6 +346,10 @@ def run_station_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     return station_monthly_means(loaded_readings(spark, folder, CONTINUOUS_MEASURES))
 
 
+def run_station_monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return station_monthly_extremes(loaded_readings(spark, folder, ["temperature"]))
+
+
 def run_latest_readings_per_station(spark: SparkSession, folder: str) -> DataFrame:
     return latest_readings_per_station(loaded_readings(spark, folder, ["temperature"]))
 
@@ -437,6 +451,12 @@ SELECT weather_station, year, month, count(*) AS readings,
 FROM ({LOADED_READINGS_DUCKDB_SQL}) GROUP BY 1, 2, 3
 """
 
+STATION_MONTHLY_EXTREMES_DUCKDB_SQL = f"""
+SELECT weather_station, year, month, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, count(temperature) AS temperature_readings
+FROM ({LOADED_READINGS_DUCKDB_SQL}) GROUP BY 1, 2, 3
+"""
+
 LATEST_READINGS_PER_STATION_DUCKDB_SQL = f"""
 SELECT weather_station,
        CAST(row_number() OVER (PARTITION BY weather_station ORDER BY year DESC, month DESC, day DESC, hour DESC) AS INTEGER) AS recency,

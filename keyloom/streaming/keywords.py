@@ -121,7 +121,12 @@ def start_watermarked_counter(
 ) -> StreamingQuery:
     """Event-time counts per window that close ``delay_seconds`` behind the latest
     creation time seen; messages for a closed window are dropped. Each window is
-    written once, when it closes."""
+    written once, when it closes.
+
+    Spark checks lateness against the watermark of the previous micro-batch,
+    so a message is dropped once its window closed at least one batch before
+    it arrives.
+    """
     if not has_committed_batches(spark, checkpoint):
         empty_counter_table(spark, table_path)
     hits = F.filter(tokenize("text"), lambda t: t.isin(*jobs.KEYWORDS))

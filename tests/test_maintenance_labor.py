@@ -12,6 +12,7 @@ from tests.conftest import assert_matches_sql, data_dir
 CASES = [
     (maintenance, "run_clean_performers", "CLEANED_PERFORMERS_DUCKDB_SQL"),
     (maintenance, "run_distinct_death_dates", "DISTINCT_DEATH_DATES_DUCKDB_SQL"),
+    (maintenance, "run_cleaning_changes", "CLEANING_CHANGES_DUCKDB_SQL"),
     (maintenance, "run_date_shapes", "DATE_SHAPES_DUCKDB_SQL"),
     (maintenance, "run_albums_by_decade_and_country_cleaned",
      "ALBUMS_BY_DECADE_AND_COUNTRY_CLEANED_DUCKDB_SQL"),

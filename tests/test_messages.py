@@ -18,6 +18,7 @@ CASES = [
     ("run_keyword_counts_sliding", "KEYWORD_COUNTS_SLIDING_DUCKDB_SQL"),
     ("run_keyword_counts_dedup", "KEYWORD_COUNTS_DEDUP_DUCKDB_SQL"),
     ("run_sentiment_per_interval", "SENTIMENT_PER_INTERVAL_DUCKDB_SQL"),
+    ("run_keyword_peak_intervals", "KEYWORD_PEAK_INTERVALS_DUCKDB_SQL"),
     ("run_keyword_totals", "KEYWORD_TOTALS_DUCKDB_SQL"),
     ("run_message_token_counts", "MESSAGE_TOKEN_COUNTS_DUCKDB_SQL"),
     ("run_message_arrival_delays", "MESSAGE_ARRIVAL_DELAYS_DUCKDB_SQL"),
@@ -85,12 +86,21 @@ def _split_into_files(spark, folder, target, parts):
     n = con.execute("SELECT count(*) FROM messages").fetchall()[0][0]
     for i in range(parts):
         lo, hi = i * n // parts, (i + 1) * n // parts
+        path = os.path.join(target, f"part{i:02d}.parquet")
         con.execute(
             f"COPY (SELECT * FROM messages ORDER BY received_at, msg_id LIMIT {hi - lo} OFFSET {lo}) "
-            f"TO '{os.path.join(target, f'part{i:02d}.parquet')}' (FORMAT parquet)")
+            f"TO '{path}' (FORMAT parquet)")
+        _stamp(path, i)
     return messages.deliveries.messages(spark, folder)
 
 
+def _stamp(path, i):
+    """Give file ``i`` a distinct, increasing modification time: the stream reads
+    new files in that order."""
+    t = 1_700_000_000 + 10 * i
+    os.utime(path, (t, t))
+
+
 def test_stream_equals_batch_across_batches_and_restart(spark, scratch, sf0001):
     src = os.path.join(scratch, "stream_src")
     msgs = _split_into_files(spark, sf0001, src, 4)
@@ -158,6 +168,7 @@ def _write_messages(path, rows):
         "text": pa.array([r[3] for r in rows], pa.string()),
     })
     pq.write_table(table, path)
+    _stamp(path, int(os.path.basename(path)[4:6]))
 
 
 def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
@@ -169,10 +180,14 @@ def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
         (2, _t("2024-01-01 01:00:06"), _t("2024-01-01 01:00:06"), "love")])
     _write_messages(os.path.join(src, "part01.parquet"), [
         (3, _t("2024-01-01 01:10:00"), _t("2024-01-01 01:10:00"), "hate")])
+    # Spark filters late rows with the previous batch's watermark, so one more
+    # batch passes before the 01:09:00 watermark applies.
     _write_messages(os.path.join(src, "part02.parquet"), [
-        (4, _t("2024-01-01 01:00:02"), _t("2024-01-01 01:10:01"), "love"),
-        (5, _t("2024-01-01 01:09:30"), _t("2024-01-01 01:10:01"), "love")])
+        (7, _t("2024-01-01 01:09:50"), _t("2024-01-01 01:10:01"), "x")])
     _write_messages(os.path.join(src, "part03.parquet"), [
+        (4, _t("2024-01-01 01:00:02"), _t("2024-01-01 01:10:02"), "love"),
+        (5, _t("2024-01-01 01:09:30"), _t("2024-01-01 01:10:02"), "love")])
+    _write_messages(os.path.join(src, "part04.parquet"), [
         (6, _t("2024-01-01 02:00:00"), _t("2024-01-01 02:00:00"), "x")])
     table, ckpt = os.path.join(scratch, "watermark_table"), os.path.join(scratch, "watermark_ckpt")
     s = stream.read_message_stream(spark, src, "part*.parquet", max_files_per_trigger=1)

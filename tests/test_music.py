@@ -10,6 +10,7 @@ CASES = [
     ("run_load_performers", "LOAD_PERFORMERS_DUCKDB_SQL"),
     ("run_load_albums", "LOAD_ALBUMS_DUCKDB_SQL"),
     ("run_load_countries", "LOAD_COUNTRIES_DUCKDB_SQL"),
+    ("run_load_music", "LOAD_MUSIC_DUCKDB_SQL"),
     ("run_performers_by_style", "PERFORMERS_BY_STYLE_DUCKDB_SQL"),
     ("run_style_distribution", "STYLE_DISTRIBUTION_DUCKDB_SQL"),
     ("run_top_styles_with_others", "TOP_STYLES_WITH_OTHERS_DUCKDB_SQL"),

@@ -11,6 +11,7 @@ CASES = [
     ("run_search_albums_by_term", "SEARCH_ALBUMS_BY_TERM_DUCKDB_SQL"),
     ("run_search_performers_by_style", "SEARCH_PERFORMERS_BY_STYLE_DUCKDB_SQL"),
     ("run_search_albums_year_range", "SEARCH_ALBUMS_YEAR_RANGE_DUCKDB_SQL"),
+    ("run_search_fielded", "SEARCH_FIELDED_DUCKDB_SQL"),
 ]
 
 

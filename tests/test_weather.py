@@ -17,6 +17,7 @@ CASES = [
     ("run_daily_weather_means", "DAILY_WEATHER_MEANS_DUCKDB_SQL"),
     ("run_monthly_weather_means_by_country", "MONTHLY_WEATHER_MEANS_BY_COUNTRY_DUCKDB_SQL"),
     ("run_station_monthly_means", "STATION_MONTHLY_MEANS_DUCKDB_SQL"),
+    ("run_station_monthly_extremes", "STATION_MONTHLY_EXTREMES_DUCKDB_SQL"),
     ("run_latest_readings_per_station", "LATEST_READINGS_PER_STATION_DUCKDB_SQL"),
     ("run_readings_by_sky_condition", "READINGS_BY_SKY_CONDITION_DUCKDB_SQL"),
     ("run_station_code_anomalies", "STATION_CODE_ANOMALIES_DUCKDB_SQL"),
