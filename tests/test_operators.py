@@ -115,3 +115,28 @@ def test_store_round_trip_keeps_types_and_refreshes(spark, scratch):
     assert back.schema == schemas.US_UNEMPLOYMENT_STATS and tuple(back.collect()[0]) == row
     store.register_views(spark, {"stats": schemas.US_UNEMPLOYMENT_STATS}, prefix="t_")
     assert spark.sql("SELECT count(*) FROM t_stats").collect()[0][0] == 1
+
+
+def test_lookup_join_modes(spark):
+    from keyloom.operators import lookup_join
+
+    facts = spark.createDataFrame([(1, 10), (2, 20), (None, 30)], "code INT, v INT")
+    dim = spark.createDataFrame([(1, "one")], "code INT, label STRING")
+    left = sorted((r.v, r.label) for r in lookup_join(facts, dim, ["code"], ["code"]).collect())
+    assert left == [(10, "one"), (20, None), (30, None)]
+    inner = [r.v for r in lookup_join(facts, dim, ["code"], ["code"], how="inner").collect()]
+    assert inner == [10]
+    anti = sorted(r.v for r in lookup_join(facts, dim, ["code"], ["code"], how="left_anti").collect())
+    assert anti == [20, 30]
+
+
+def test_tail_sum_and_skip_per_group(spark):
+    from keyloom.operators import skip_k_per_group, tail_sum
+
+    rows = [("a", i) for i in range(1, 6)] + [("b", 7)]
+    df = spark.createDataFrame(rows, "g STRING, v INT")
+    ranked = top_k_per_group(df, ["g"], [F.desc("v")], 100)
+    sums = sorted(tuple(r) for r in tail_sum(ranked, ["g"], "rank", "v", 2).collect())
+    assert sums == [("a", 6), ("b", 0)]
+    rest = sorted((r.g, r.v, r.rank) for r in skip_k_per_group(df, ["g"], [F.desc("v")], 3).collect())
+    assert rest == [("a", 1, 5), ("a", 2, 4)]
