@@ -199,18 +199,27 @@ def run_clean_performers(spark: SparkSession, folder: str, store: TableStore | N
 
 
 def run_cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """(column, changed): how many performers the cleaning changes in each cleaned column,
+    to size the cleaning before it is written. Columns with no change are listed with 0,
+    over the deliveries in ``folder``."""
     return cleaning_changes(music.loaded_performers(spark, folder, list(CLEANED_COLUMNS)))
 
 
 def run_distinct_death_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-blank ``died`` values, untrimmed, in ascending binary order, over the
+    deliveries in ``folder``."""
     return distinct_death_dates(music.loaded_performers(spark, folder, ["died"]))
 
 
 def run_date_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """(column, shape, performers): how many names hold each shape of ``born`` and
+    ``died``, over the deliveries in ``folder``."""
     return date_shapes(music.loaded_performers(spark, folder, ["born", "died"]))
 
 
 def run_albums_by_decade_and_country_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Album counts per decade and performer country after cleaning the performers,
+    so blank countries drop as ``Unknown``."""
     return music.albums_by_decade_and_country(
         music.loaded_albums(spark, folder, ["performer", "year"]),
         clean_performers(music.loaded_performers(spark, folder, list(CLEANED_COLUMNS))),

@@ -185,42 +185,60 @@ def _batch_watermarks(batched: DataFrame, seconds: int, delay_seconds: int) -> D
 # ---------------------------------------------------------------- runners
 
 def run_keyword_counts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts per 5-second arrival window over all stored messages of ``folder``."""
     return keyword_window_counts(deliveries.messages(spark, folder))
 
 
 def run_keyword_counts_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts per 5-second creation-time window; late messages count in
+    their creation window."""
     return keyword_window_counts(deliveries.messages(spark, folder), time_col="created_at")
 
 
 def run_keyword_counts_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """(keyword, interval, count) over windows [e - length, e) for every end e that is a
+    multiple of ``slide``, over the deliveries in ``folder``."""
     return keyword_counts_sliding(deliveries.messages(spark, folder))
 
 
 def run_keyword_counts_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword counts per 5-second arrival window, each message id counted once, over the
+    deliveries in ``folder``."""
     return keyword_counts_dedup(deliveries.messages(spark, folder))
 
 
 def run_keyword_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time keyword counts per window, dropping messages that arrive after their
+    window has closed, over the deliveries in ``folder``."""
     return keyword_counts_watermarked(deliveries.messages(spark, folder))
 
 
 def run_keyword_peak_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """(keyword, rank, interval, count): each keyword's ``k`` busiest windows, by count
+    descending then interval ascending, over the deliveries in ``folder``."""
     return keyword_peak_intervals(run_keyword_counts_batch(spark, folder))
 
 
 def run_sentiment_per_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per interval with the love, hate, joy and sadness counts side by side, over
+    the deliveries in ``folder``."""
     return sentiment_per_interval(run_keyword_counts_batch(spark, folder))
 
 
 def run_keyword_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """(keyword, count) over all time, over the deliveries in ``folder``."""
     return keyword_totals(deliveries.messages(spark, folder))
 
 
 def run_message_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(token, occurrences) for every token of every message, over the deliveries in
+    ``folder``."""
     return message_token_counts(deliveries.messages(spark, folder))
 
 
 def run_message_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour of creation: messages, messages later than ``late_after`` seconds, and
+    the largest delay in seconds, over the deliveries in ``folder``."""
     return message_arrival_delays(deliveries.messages(spark, folder))
 
 

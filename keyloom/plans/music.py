@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyloom import schemas
 from keyloom.functions.labels import decade_label, recode
 from keyloom.functions.text import is_not_blank
+from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.operators.conflicts import key_conflicts
 from keyloom.operators.joins import broadcast_if_small
 from keyloom.operators.ranking import rank_within_groups, top_k, top_k_per_group
@@ -281,11 +282,21 @@ def top_performers_by_albums(per_performer: DataFrame, k: int = 10) -> DataFrame
 
 
 def orphan_albums(albums: DataFrame, performers: DataFrame) -> DataFrame:
-    """(title, performer) of albums whose performer is null or matches no name."""
+    """(title, performer) of albums whose performer is null or matches no name.
+
+    Albums are first reduced to their distinct credited names (a partial
+    aggregation, so a catch-all performer credited on a large share of albums
+    is one row per task), the names without a performer row are found, and the
+    albums are then matched against those few names. When they fit the
+    broadcast bound, album rows are never shuffled by performer.
+    """
+    credited = albums.where(F.col("performer").isNotNull()).select("performer").distinct()
     names = performers.select("name")
-    return albums.join(names, albums["performer"] == names["name"], "left_anti").select(
-        "title", "performer"
-    )
+    unknown = credited.join(names, credited["performer"] == names["name"], "left_anti")
+    unknown = reliable_checkpoint(unknown.select("performer", F.lit(True).alias("__unknown")))
+    flagged = albums.join(broadcast_if_small(unknown), "performer", "left")
+    orphan = F.col("performer").isNull() | F.col("__unknown").isNotNull()
+    return flagged.where(orphan).select("title", "performer")
 
 
 def album_title_collisions(delivery: DataFrame) -> DataFrame:
@@ -400,6 +411,9 @@ def run_top_styles_with_others(spark: SparkSession, folder: str, store: TableSto
 
 
 def run_style_rank_within_type(spark: SparkSession, folder: str) -> DataFrame:
+    """(type, style, count, rank): every style ranked within its type by count descending,
+    then style ascending; ranks are 1, 2, 3 ... with no ties, over the deliveries in
+    ``folder``."""
     return style_rank_within_type(style_distribution(loaded_performers(spark, folder, _TYPED_STYLES)))
 
 
@@ -420,43 +434,63 @@ def run_albums_by_decade_and_country_sql(spark: SparkSession, folder: str, store
 
 
 def run_albums_by_decade_and_album_country(spark: SparkSession, folder: str) -> DataFrame:
+    """(decade, country, album_count) by the album's own release country, over the
+    deliveries in ``folder``."""
     return albums_by_decade_and_album_country(loaded_albums(spark, folder, ["year", "country"]))
 
 
 def run_albums_by_style_and_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """(style, decade, album_count): each album counts once per distinct style of its
+    performer, over the deliveries in ``folder``."""
     return albums_by_style_and_decade(loaded_albums(spark, folder, _CREDITS),
                                       loaded_performers(spark, folder, ["styles"]))
 
 
 def run_albums_per_performer(spark: SparkSession, folder: str) -> DataFrame:
+    """(performer, album_count) for every non-null credited name, over the deliveries in
+    ``folder``."""
     return albums_per_performer(loaded_albums(spark, folder, ["performer"]))
 
 
 def run_top_performers_by_albums(spark: SparkSession, folder: str) -> DataFrame:
+    """(rank, performer, album_count): the ``k`` most credited performers, over the
+    deliveries in ``folder``."""
     return top_performers_by_albums(albums_per_performer(loaded_albums(spark, folder, ["performer"])))
 
 
 def run_orphan_albums(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, performer) of albums whose performer is null or matches no name, over the
+    deliveries in ``folder``."""
     return orphan_albums(loaded_albums(spark, folder, ["performer"]), loaded_performers(spark, folder, []))
 
 
 def run_album_title_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles delivered on more than one line: lines, versions and the winning line, over
+    the deliveries in ``folder``."""
     return album_title_collisions(deliveries.albums(spark, folder))
 
 
 def run_performer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Names delivered on more than one line: lines, versions and the winning line, over
+    the deliveries in ``folder``."""
     return performer_name_conflicts(deliveries.performers(spark, folder))
 
 
 def run_performers_per_style(spark: SparkSession, folder: str) -> DataFrame:
+    """(style, performers): distinct performers listing each style, over the deliveries in
+    ``folder``."""
     return performers_per_style(loaded_performers(spark, folder, ["styles"]))
 
 
 def run_approx_distinct_performers_per_style(spark: SparkSession, folder: str) -> DataFrame:
+    """(style, approx_performers): distinct performers per style from an HLL sketch, over
+    the deliveries in ``folder``."""
     return approx_distinct_performers_per_style(loaded_performers(spark, folder, ["styles"]))
 
 
 def run_unlisted_performer_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """(country, performers): performer countries missing from the country list, over the
+    deliveries in ``folder``."""
     return unlisted_performer_countries(loaded_performers(spark, folder, ["country"]),
                                         deliveries.countries(spark, folder))
 

@@ -101,6 +101,8 @@ def search_albums_year_range(albums: DataFrame, from_year: int = DEFAULT_YEAR_RA
 # ---------------------------------------------------------------- runners
 
 def run_search_term_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_type, field, term, doc_key) rows over loaded albums and performers, over the
+    deliveries in ``folder``."""
     return search_term_index(music.loaded_albums(spark, folder), music.loaded_performers(spark, folder))
 
 
@@ -114,15 +116,21 @@ def run_search_fielded(spark: SparkSession, folder: str, field: str = "styles",
 
 
 def run_search_albums_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums whose title has ``term`` among its terms (case-sensitive, whole terms), over
+    the deliveries in ``folder``."""
     return search_albums_by_term(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 
 def run_search_performers_by_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Performers with ``term`` among the terms of any of their styles, over the deliveries
+    in ``folder``."""
     return search_performers_by_style(
         music.loaded_performers(spark, folder, ["type", "country", "styles"]))
 
 
 def run_search_albums_year_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums released from ``from_year`` to ``to_year`` inclusive; null years never match,
+    over the deliveries in ``folder``."""
     return search_albums_year_range(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 

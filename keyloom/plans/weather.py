@@ -328,50 +328,77 @@ def _two_measures(delivery: DataFrame) -> DataFrame:
 
 
 def run_monthly_weather_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year_month of the month range: mean temperature and pressure over every reading
+    of the ``country``'s stations, ordered by year_month, over the deliveries in
+    ``folder``."""
     return monthly_weather_means(deliveries.readings(spark, folder),
                                  loaded_stations(spark, folder, ["country_code"]), load=_two_measures)
 
 
 def run_daily_weather_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day of the month range: mean temperature and pressure over the
+    ``country``'s stations, ordered by day (``load`` as in :func:`monthly_weather_means`),
+    over the deliveries in ``folder``."""
     return daily_weather_means(deliveries.readings(spark, folder),
                                loaded_stations(spark, folder, ["country_code"]), load=_two_measures)
 
 
 def run_monthly_weather_means_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (country_code, year_month): readings and mean temperature and pressure, pooled
+    over the country's stations; readings of unknown stations drop, over the deliveries in
+    ``folder``."""
     return monthly_weather_means_by_country(loaded_readings(spark, folder, ["temperature", "pressure"]),
                                             loaded_stations(spark, folder, ["country_code"]))
 
 
 def run_station_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (station, year, month): reading count and the mean of each continuous measure,
+    over the deliveries in ``folder``."""
     return station_monthly_means(loaded_readings(spark, folder, CONTINUOUS_MEASURES))
 
 
 def run_station_monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (station, year, month): lowest and highest temperature and the number of
+    readings with a temperature; extremes are null when none has one, over the deliveries
+    in ``folder``."""
     return station_monthly_extremes(loaded_readings(spark, folder, ["temperature"]))
 
 
 def run_latest_readings_per_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's ``k`` newest readings, ``recency`` 1 for the newest, over the
+    deliveries in ``folder``."""
     return latest_readings_per_station(loaded_readings(spark, folder, ["temperature"]))
 
 
 def run_readings_by_sky_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """(sky_condition, sky_condition_text, readings) over the loaded readings; a null code
+    is its own group and codes without a lookup row keep a null label, over the deliveries
+    in ``folder``."""
     return readings_by_sky_condition(label_sky_conditions(
         loaded_readings(spark, folder, ["sky_condition"]), deliveries.sky_codes(spark, folder)))
 
 
 def run_station_code_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose country code is null or not two ASCII capital letters, over the
+    deliveries in ``folder``."""
     return station_code_anomalies(loaded_stations(spark, folder, ["country_code"]))
 
 
 def run_station_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (station, day): hours with a reading and hours with a temperature, over the
+    deliveries in ``folder``."""
     return station_daily_coverage(loaded_readings(spark, folder, ["temperature"]))
 
 
 def run_orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """(weather_station, readings) for station ids missing from the station list, over the
+    deliveries in ``folder``."""
     return orphan_readings(loaded_readings(spark, folder, []), deliveries.weather_stations(spark, folder))
 
 
 def run_reading_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading keys delivered on more than one line: lines, versions, winning line, over
+    the deliveries in ``folder``."""
     return reading_key_conflicts(deliveries.readings(spark, folder))
 
 
@@ -390,6 +417,9 @@ def run_station_readings_range(spark: SparkSession, folder: str, store: TableSto
 
 
 def run_approx_monthly_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of temperature per (country_code,
+    year_month), from mergeable quantile sketches in one pass, over the deliveries in
+    ``folder``."""
     return approx_monthly_temperature_quantiles(loaded_readings(spark, folder, ["temperature"]),
                                                 loaded_stations(spark, folder, ["country_code"]))
 
