@@ -96,7 +96,7 @@ def test_sky_labels_and_pooled_means(spark):
     assert means == [("2013-03", 20.0, None), ("2014-06", 7.0, 1001.0)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_approx_distinct_within_bounds(spark, folder):
     path = data_dir(folder)
     approx = {r.style: r.approx_performers for r in

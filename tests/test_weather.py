@@ -36,7 +36,7 @@ def test_matches_reference_sql(spark, runner, sql, folder):
     assert_matches_sql(df, path, getattr(weather, sql))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_quantiles_are_group_values_within_rank_tolerance(spark, folder):
     path = data_dir(folder)
     got = {(r.country_code, r.year_month): (r.median_temperature, r.p90_temperature)
