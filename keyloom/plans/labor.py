@@ -130,7 +130,7 @@ def run_high_unemployment_years(spark: SparkSession, folder: str) -> DataFrame:
     return high_unemployment_years(run_load_unemployment(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw labor lines that state what each job returns.
 
 LOAD_UNEMPLOYMENT_DUCKDB_SQL = """

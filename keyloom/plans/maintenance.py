@@ -253,7 +253,7 @@ def run_migrate_table(spark: SparkSession, folder: str, store: TableStore | None
     return migrate_table(spark, source, target, "albums", ["title"], schemas.ALBUMS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw deliveries that state what each job returns.
 
 _BLANK = music.BLANK_DUCKDB

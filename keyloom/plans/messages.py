@@ -242,7 +242,7 @@ def run_message_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return message_arrival_delays(deliveries.messages(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw messages that state what each job returns.
 
 _TOKENS = r"list_filter(string_split_regex(lower(text), '[ \t\n\r\f\x0B]+'), lambda t: t <> '')"

@@ -495,7 +495,7 @@ def run_unlisted_performer_countries(spark: SparkSession, folder: str) -> DataFr
                                         deliveries.countries(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw deliveries (registered as views under their
 # delivery names) that state what each job returns. The tests compare the
 # jobs with them.

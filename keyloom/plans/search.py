@@ -134,7 +134,7 @@ def run_search_albums_year_range(spark: SparkSession, folder: str) -> DataFrame:
     return search_albums_year_range(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw deliveries that state what each job returns.
 
 _TERM = r"'[\p{L}\p{M}\p{Nd}]+'"

@@ -424,7 +424,7 @@ def run_approx_monthly_temperature_quantiles(spark: SparkSession, folder: str) -
                                                 loaded_stations(spark, folder, ["country_code"]))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw deliveries that state what each job returns.
 
 LOADED_STATIONS_DUCKDB_SQL = """

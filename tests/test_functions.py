@@ -1,4 +1,7 @@
-"""Column functions on small hand-built values, odd ones included."""
+"""Column functions on small hand-built values, odd ones included.
+
+All values below are made up for the tests.
+"""
 
 import datetime as dt
 

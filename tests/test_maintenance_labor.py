@@ -1,4 +1,4 @@
-"""Maintenance and labor jobs against their reference SQL, plus their laws."""
+"""Maintenance and labor jobs against their expected-result SQL, plus their laws."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,runner,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, module, runner, sql, folder):
+def test_matches_expected_sql(spark, module, runner, sql, folder):
     path = data_dir(folder)
     df = getattr(module, runner)(spark, path)
     assert_matches_sql(df, path, getattr(module, sql))

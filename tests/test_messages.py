@@ -1,4 +1,4 @@
-"""Message jobs against their reference SQL; stream and batch agree."""
+"""Message jobs against their expected-result SQL; stream and batch agree."""
 
 import datetime as dt
 import os
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, runner, sql, folder):
+def test_matches_expected_sql(spark, runner, sql, folder):
     path = data_dir(folder)
     df = getattr(messages, runner)(spark, path)
     assert_matches_sql(df, path, getattr(messages, sql))
@@ -199,7 +199,7 @@ def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
 
 
 def _brute_force_watermarked(rows, delay_seconds, seconds=5):
-    """Reference semantics written as a plain loop over arrival batches."""
+    """Expected semantics written as a plain loop over arrival batches."""
     import math
     import re
     from collections import Counter

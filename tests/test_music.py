@@ -1,4 +1,4 @@
-"""Music jobs against their reference SQL, plus the laws each job promises."""
+"""Music jobs against their expected-result SQL, plus the laws each job promises."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, runner, sql, folder):
+def test_matches_expected_sql(spark, runner, sql, folder):
     from tests.conftest import data_dir
 
     path = data_dir(folder)

@@ -1,4 +1,4 @@
-"""Search jobs against their reference SQL and small hand-built cases."""
+"""Search jobs against their expected-result SQL and small hand-built cases."""
 
 import pytest
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, runner, sql, folder):
+def test_matches_expected_sql(spark, runner, sql, folder):
     path = data_dir(folder)
     df = getattr(search, runner)(spark, path)
     assert_matches_sql(df, path, getattr(search, sql))

@@ -1,4 +1,4 @@
-"""Weather jobs against their reference SQL, plus layout and sketch checks."""
+"""Weather jobs against their expected-result SQL, plus layout and sketch checks."""
 
 import math
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("runner,sql", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, runner, sql, folder):
+def test_matches_expected_sql(spark, runner, sql, folder):
     path = data_dir(folder)
     df = getattr(weather, runner)(spark, path)
     assert_matches_sql(df, path, getattr(weather, sql))
