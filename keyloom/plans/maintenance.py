@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom import schemas
-from keyloom.functions.text import date_shape, fill_blank, is_blank, is_not_blank, pad_partial_date
+from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date
 from keyloom.plans import music
 from keyloom.sources.store import Layout, TableStore
 
@@ -44,19 +44,27 @@ def country_key(country) -> F.Column:
 
 # ---------------------------------------------------------------- cleaning
 
+def cleaned_values() -> dict:
+    """Column -> its cleaned value: blank countries become ``Unknown``, ``yyyy``
+    and ``yyyy-MM`` dates are padded to full dates."""
+    return {
+        "country": fill_blank("country", UNKNOWN),
+        "born": pad_partial_date("born"),
+        "died": pad_partial_date("died"),
+    }
+
+
 def clean_performers(performers: DataFrame) -> DataFrame:
     """Blank countries become ``Unknown``; ``yyyy`` and ``yyyy-MM`` birth and death
     dates are padded to full dates. Other columns and values are unchanged.
 
     One projection, no shuffle; running it twice equals running it once.
     """
-    return performers.withColumns(
-        {
-            "country": fill_blank("country", UNKNOWN),
-            "born": pad_partial_date("born"),
-            "died": pad_partial_date("died"),
-        }
-    )
+    return performers.withColumns(cleaned_values())
+
+
+def _differs(values: dict, c: str) -> F.Column:
+    return ~values[c].eqNullSafe(F.col(c))
 
 
 def cleaning_patch(performers: DataFrame) -> DataFrame:
@@ -65,28 +73,21 @@ def cleaning_patch(performers: DataFrame) -> DataFrame:
     Applying it with :func:`keyloom.operators.upsert.partial_upsert` on
     ``CLEANED_COLUMNS`` gives :func:`clean_performers`.
     """
-    cleaned = clean_performers(performers)
-    joined = cleaned.alias("new").join(performers.alias("old"), "name")
-    cond = None
-    for c in CLEANED_COLUMNS:
-        d = ~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-        cond = d if cond is None else (cond | d)
-    return joined.where(cond).select("name", *[F.col(f"new.{c}").alias(c) for c in CLEANED_COLUMNS])
+    values = cleaned_values()
+    changed = _differs(values, "country") | _differs(values, "born") | _differs(values, "died")
+    return performers.where(changed).select("name", *[values[c].alias(c) for c in CLEANED_COLUMNS])
 
 
 def cleaning_changes(performers: DataFrame) -> DataFrame:
     """(column, changed): how many performers the cleaning changes in each cleaned
     column, to size the cleaning before it is written. Columns with no change
     are listed with 0."""
-    cleaned = {
-        "country": fill_blank("country", UNKNOWN),
-        "born": pad_partial_date("born"),
-        "died": pad_partial_date("died"),
-    }
+    values = cleaned_values()
     counts = performers.agg(*[
-        F.count(F.when(~expr.eqNullSafe(F.col(c)), F.lit(1))).alias(c) for c, expr in cleaned.items()
+        F.count(F.when(_differs(values, c), F.lit(1))).alias(c) for c in CLEANED_COLUMNS
     ])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("changed")) for c in cleaned])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("changed"))
+                      for c in CLEANED_COLUMNS])
     return counts.select(F.explode(pairs).alias("p")).select("p.column", "p.changed")
 
 

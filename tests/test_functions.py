@@ -5,8 +5,6 @@ All values below are made up for the tests.
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from keyloom.functions import (
     as_set, date_shape, decade_label, fill_blank, is_blank, pad_partial_date, parse_list_literal,

@@ -1,7 +1,6 @@
 """Jobs on small hand-built tables that plant the awkward cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyloom import schemas
 from keyloom.plans import music, weather

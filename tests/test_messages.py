@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyloom import schemas
 from keyloom.plans import messages
@@ -200,7 +199,6 @@ def test_watermarked_stream_drops_messages_for_closed_windows(spark, scratch):
 
 def _brute_force_watermarked(rows, delay_seconds, seconds=5):
     """Expected semantics written as a plain loop over arrival batches."""
-    import math
     import re
     from collections import Counter
 

@@ -1,7 +1,6 @@
 """Music jobs against their expected-result SQL, plus the laws each job promises."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyloom.plans import music
 from tests.conftest import assert_matches_sql
