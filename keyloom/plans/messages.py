@@ -305,7 +305,7 @@ SELECT token, count(*) AS occurrences FROM (SELECT unnest({_TOKENS}) AS token FR
 """
 
 MESSAGE_ARRIVAL_DELAYS_DUCKDB_SQL = """
-SELECT strftime(date_trunc('hour', created_at), '%Y-%m-%d %H:00:00') AS hour,
+SELECT strftime(make_timestamp(epoch_us(created_at) // 3600000000 * 3600000000), '%Y-%m-%d %H:00:00') AS hour,
        count(*) AS messages,
        count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(created_at)) / 1000000.0 > 60) AS late_messages,
        max((epoch_us(received_at) - epoch_us(created_at)) / 1000000.0) AS max_delay_seconds
