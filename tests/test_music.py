@@ -36,3 +36,27 @@ def test_matches_expected_sql(spark, runner, sql, folder):
     path = data_dir(folder)
     df = getattr(music, runner)(spark, path)
     assert_matches_sql(df, path, getattr(music, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_sql_variant_is_the_count_above_its_threshold(spark, folder):
+    from tests.conftest import data_dir
+
+    path = data_dir(folder)
+    a = music.loaded_albums(spark, path, ["performer", "year"])
+    p = music.loaded_performers(spark, path, ["country"])
+    full = music.albums_by_decade_and_country(a, p).where("album_count > 250")
+    sql = music.albums_by_decade_and_country_sql(a, p)
+    assert sql.exceptAll(full).count() == 0 and full.exceptAll(sql).count() == 0
+    assert sql.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_styles_conserve_each_types_total(spark, folder):
+    from tests.conftest import data_dir
+
+    dist = music.style_distribution(music.loaded_performers(spark, data_dir(folder), ["type", "styles"]))
+    top = music.top_styles_with_others(dist)
+    want = {r[0]: r[1] for r in dist.where("style <> 'Unknown'").groupBy("type").sum("count").collect()}
+    got = {r[0]: r[1] for r in top.groupBy("type").sum("count").collect()}
+    assert got == {t: want.get(t, 0) for t in ("artist", "group")}
