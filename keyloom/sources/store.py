@@ -12,9 +12,10 @@ store gives the write semantics the jobs need:
   still reading it. For a partitioned layout only the partitions that receive
   rows are read and rewritten (dynamic partition overwrite).
 
-A :class:`Layout` lays rows out on write: directory partitions for pruning,
-then range clustering and a sort within files so that min/max statistics let
-a reader skip files and row groups.
+A :class:`Layout` lays rows out on write: directory partitions for pruning
+(rows are rebalanced by directory, so a large directory is split over several
+tasks), then a sort within files on the cluster and sort columns so that
+min/max statistics let a reader skip files and row groups.
 """
 
 import hashlib
@@ -38,8 +39,9 @@ class Layout:
     """How rows are placed on write.
 
     ``partition_by``: directory partitions (low-cardinality, never null).
-    ``cluster_by``: columns rows are range-partitioned on, so a value's rows
-    sit in few files. ``sort_by``: order inside each file, after the
+    ``cluster_by``: columns each file is sorted on first, so a value's rows sit
+    in few row groups (without directory partitions, rows are also
+    range-partitioned on them, so a value's rows sit in few files). ``sort_by``: order inside each file, after the
     partition and cluster columns; a name prefixed with ``-`` sorts
     descending.
     """
@@ -108,7 +110,11 @@ class TableStore:
     def _write(self, df: DataFrame, table: str, layout: Layout | None, dynamic: bool) -> None:
         if layout is not None:
             placed = [*layout.partition_by, *layout.cluster_by]
-            if placed:
+            if layout.partition_by:
+                # Group rows by directory; adaptive execution splits a directory
+                # holding too many rows over several tasks and merges small ones.
+                df = df.hint("rebalance", *layout.partition_by)
+            elif placed:
                 df = df.repartitionByRange(*[F.col(c) for c in placed], *layout.sort_columns())
             df = df.sortWithinPartitions(*[F.col(c) for c in placed], *layout.sort_columns())
         writer = df.write.format(self.fmt).options(**self.options).mode("overwrite")
