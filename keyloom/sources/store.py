@@ -150,9 +150,10 @@ class TableStore:
     ) -> None:
         """Merge ``df`` into ``table`` by ``key``; the new row of a key wins.
 
-        ``df`` must hold one row per key. With a partitioned layout the key
-        must include the partition columns, and only partitions present in
-        ``df`` are read and rewritten.
+        ``df`` must hold one row per key. With a partitioned layout the
+        partition columns must be determined by the key (a key never moves
+        between partitions); only partitions present in ``df`` are read and
+        rewritten.
         """
         columns = [f.name for f in schema.fields]
         df = df.select(*columns)
