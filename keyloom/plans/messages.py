@@ -90,9 +90,10 @@ def keyword_peak_intervals(counts: DataFrame, k: int = 5) -> DataFrame:
 
 def sentiment_per_interval(counts: DataFrame) -> DataFrame:
     """One row per interval with the love, hate, joy and sadness counts side by side."""
-    wide = counts.groupBy("interval").pivot("keyword", list(REPORTED_KEYWORDS)).agg(F.sum("count"))
-    return wide.select("interval", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k)
-                                     for k in REPORTED_KEYWORDS])
+    return counts.groupBy("interval").agg(*[
+        F.coalesce(F.sum(F.when(F.col("keyword") == k, F.col("count"))), F.lit(0)).cast("long").alias(k)
+        for k in REPORTED_KEYWORDS
+    ])
 
 
 def keyword_totals(messages: DataFrame) -> DataFrame:

@@ -189,8 +189,8 @@ def _country_period_means(readings, stations, country, months, period, label, lo
     located = in_range.join(ids, in_range["weather_station"] == ids["id"], "left_semi")
     if load is not None:
         located = load(located)
-    located = measure_sums(located, ["weather_station", *period], measures)
-    pooled = _merge_sums(located, period, measures).select(label, *[
+    # The station filter already ran, so readings go straight to their period.
+    pooled = measure_sums(located, period, measures).select(label, *[
         c for m in measures for c in (f"{m}__sum", f"{m}__n")
     ])
     name = pooled.columns[0]
