@@ -32,11 +32,13 @@ def _micros(c) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
-def keyword_occurrences(messages: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """One row per keyword occurrence: (keyword, ts), smileys folded."""
+def keyword_occurrences(messages: DataFrame, time_col: str = "received_at", keep=()) -> DataFrame:
+    """One row per keyword occurrence: (keyword, ts) plus the ``keep`` columns,
+    smileys folded."""
     hits = F.filter(tokenize("text"), lambda t: t.isin(*KEYWORDS))
-    found = messages.select(F.col(time_col).alias("ts"), F.explode(hits).alias("token"))
-    return found.select(recode("token", FOLDED_KEYWORDS, keep_unmapped=True).alias("keyword"), "ts")
+    found = messages.select(*keep, F.col(time_col).alias("ts"), F.explode(hits).alias("token"))
+    folded = recode("token", FOLDED_KEYWORDS, keep_unmapped=True).alias("keyword")
+    return found.select(folded, "ts", *keep)
 
 
 def _label_counts(counts: DataFrame) -> DataFrame:
@@ -152,9 +154,7 @@ def keyword_counts_watermarked(messages: DataFrame, delay_seconds: int = WATERMA
     batch = F.floor(_micros("received_at") / F.lit(step))
     batched = messages.withColumn("__batch", batch)
     marks = _batch_watermarks(batched, seconds, delay_seconds)
-    hits = F.filter(tokenize("text"), lambda t: t.isin(*KEYWORDS))
-    occ = batched.select("__batch", F.col("created_at").alias("ts"), F.explode(hits).alias("token"))
-    occ = occ.select("__batch", "ts", recode("token", FOLDED_KEYWORDS, keep_unmapped=True).alias("keyword"))
+    occ = keyword_occurrences(batched, "created_at", keep=("__batch",))
     end = window_end_seconds("ts", seconds)
     checked = occ.join(marks, "__batch", "left")
     kept = checked.where(F.col("__mark").isNull() | (end * 1_000_000 > F.col("__mark")))

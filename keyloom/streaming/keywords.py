@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom import schemas
-from keyloom.functions.labels import recode, utc_seconds_label
-from keyloom.functions.text import tokenize
+from keyloom.functions.labels import utc_seconds_label
 from keyloom.plans import messages as jobs
 from keyloom.sources.store import TableStore
 
@@ -129,12 +128,10 @@ def start_watermarked_counter(
     """
     if not has_committed_batches(spark, checkpoint):
         empty_counter_table(spark, table_path)
-    hits = F.filter(tokenize("text"), lambda t: t.isin(*jobs.KEYWORDS))
-    occ = (stream.withWatermark("created_at", f"{delay_seconds} seconds")
-           .select("created_at", F.explode(hits).alias("token"))
-           .select("created_at", recode("token", jobs.FOLDED_KEYWORDS, keep_unmapped=True)
-                   .alias("keyword")))
-    counts = occ.groupBy(F.window("created_at", f"{window_seconds} seconds"), "keyword").count()
+    # The watermark follows every message's creation time, keywords or not.
+    timed = stream.withWatermark("created_at", f"{delay_seconds} seconds")
+    occ = jobs.keyword_occurrences(timed, "created_at")
+    counts = occ.groupBy(F.window("ts", f"{window_seconds} seconds"), "keyword").count()
 
     def closed(batch: DataFrame) -> DataFrame:
         return batch.select(
