@@ -235,3 +235,27 @@ def test_watermarked_matches_brute_force(spark, folder):
     assert got == want
     days = {r.received_at.date() for r in rows}
     assert len(days) > 1
+
+
+def test_continuous_stream_with_processing_time_trigger(spark, scratch, sf0001):
+    src = os.path.join(scratch, "stream_src_continuous")
+    os.makedirs(src, exist_ok=True)
+    staged = os.path.join(scratch, "stream_src_continuous_staged")
+    msgs = _split_into_files(spark, sf0001, staged, 2)
+    table, ckpt = os.path.join(scratch, "continuous_table"), os.path.join(scratch, "continuous_ckpt")
+    import shutil
+
+    shutil.copy(os.path.join(staged, "part00.parquet"), os.path.join(src, "part00.parquet"))
+    _stamp(os.path.join(src, "part00.parquet"), 0)
+    s = stream.read_message_stream(spark, src, "part*.parquet")
+    query = stream.start_keyword_counter(spark, s, table, ckpt, trigger_seconds=1)
+    try:
+        query.processAllAvailable()
+        shutil.copy(os.path.join(staged, "part01.parquet"), os.path.join(src, "part01.parquet"))
+        _stamp(os.path.join(src, "part01.parquet"), 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = stream.counter_totals(spark, table)
+    want = messages.keyword_window_counts(msgs)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -140,3 +140,20 @@ def test_tail_sum_and_skip_per_group(spark):
     assert sums == [("a", 6), ("b", 0)]
     rest = sorted((r.g, r.v, r.rank) for r in skip_k_per_group(df, ["g"], [F.desc("v")], 3).collect())
     assert rest == [("a", 1, 5), ("a", 2, 4)]
+
+
+def test_album_csv_lines_keep_quoted_commas_and_newlines(spark, scratch):
+    import os
+
+    from keyloom.plans import music
+
+    path = os.path.join(scratch, "albums_csv")
+    os.makedirs(path, exist_ok=True)
+    # Made-up album lines for the test; the second line corrects the first.
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        f.write('P1,"Live, Loud",1990,X,,Official\n')
+        f.write('P2,"Live, Loud",1991,"",high,\\N\n')
+        f.write('P3,"Two\nLines",2000,Y,low,Bootleg\n')
+    loaded = music.load_albums(music.read_albums_csv(spark, path, null_value="\\N"))
+    got = sorted(tuple(r) for r in loaded.collect())
+    assert got == [("P2", "Live, Loud", 1991, "", "high", None), ("P3", "Two\nLines", 2000, "Y", "low", "Bootleg")]
