@@ -155,10 +155,14 @@ def keyword_counts_watermarked(messages: DataFrame, delay_seconds: int = WATERMA
     batched = messages.withColumn("__batch", batch)
     marks = _batch_watermarks(batched, seconds, delay_seconds)
     occ = keyword_occurrences(batched, "created_at", keep=("__batch",))
-    end = window_end_seconds("ts", seconds)
-    checked = occ.join(marks, "__batch", "left")
-    kept = checked.where(F.col("__mark").isNull() | (end * 1_000_000 > F.col("__mark")))
-    counts = kept.groupBy("keyword", end.alias("window_end")).agg(F.count(F.lit(1)).alias("count"))
+    # Occurrences are counted per (batch, keyword, window) before meeting the
+    # watermarks, so a batch holding many messages is a few rows at the join.
+    per_batch = occ.groupBy("__batch", "keyword", window_end_seconds("ts", seconds).alias("window_end")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    checked = per_batch.join(marks, "__batch", "left")
+    kept = checked.where(F.col("__mark").isNull() | (F.col("window_end") * 1_000_000 > F.col("__mark")))
+    counts = kept.groupBy("keyword", "window_end").agg(F.sum("count").alias("count"))
     return _label_counts(counts)
 
 
