@@ -33,8 +33,9 @@ CONTINUOUS_MEASURES = ["temperature", "dewpoint", "pressure", "wind_speed"]
 DEFAULT_COUNTRY = "FR"
 DEFAULT_MONTHS = (3, 6)
 LATEST_READINGS = 24
-# Relative rank accuracy of the quantile sketches: 1 / 1000 of a group's size.
-QUANTILE_ACCURACY = 1000
+# Size parameter of the KLL quantile sketches: rank error about 0.3% of a
+# group's size (well inside 1%), a few tens of kilobytes per sketch.
+QUANTILE_SKETCH_K = 1000
 # Default station and hour range of the per-station range read.
 DEFAULT_RANGE_STATION = "010000:99999"
 DEFAULT_RANGE_START = (2013, 6, 1, 0)
@@ -272,19 +273,34 @@ def station_readings_range(weather: DataFrame, station: str, start: tuple, end:
 
 
 def approx_monthly_temperature_quantiles(
-    readings: DataFrame, stations: DataFrame, accuracy: int = QUANTILE_ACCURACY
+    readings: DataFrame, stations: DataFrame, k: int = QUANTILE_SKETCH_K
 ) -> DataFrame:
     """Approximate median and 90th percentile of temperature per (country_code,
-    year_month), from mergeable quantile sketches in one pass."""
-    located = readings.join(
-        _country_stations(stations, None), readings["weather_station"] == F.col("id"), "inner"
+    year_month), from mergeable KLL sketches.
+
+    One sketch is built per (station, year, month) with partial aggregation,
+    so a busy station is summarised before any shuffle; only those sketches
+    meet the station table, and they are merged per country and month. The
+    quantiles are values of the group; both are null when no temperature is
+    known.
+    """
+    per_station = readings.groupBy("weather_station", "year", "month").agg(
+        F.kll_sketch_agg_float("temperature", k).alias("sketch")
     )
-    q = F.percentile_approx(F.col("temperature").cast("double"), [0.5, 0.9], accuracy)
-    grouped = located.groupBy("country_code", year_month_label("year", "month").alias("year_month"))
-    return grouped.agg(q.alias("q")).select(
-        "country_code", "year_month",
-        F.col("q")[0].alias("median_temperature"), F.col("q")[1].alias("p90_temperature"),
+    located = per_station.join(
+        _country_stations(stations, None), per_station["weather_station"] == F.col("id"), "inner"
     )
+    merged = located.groupBy("country_code", year_month_label("year", "month").alias("year_month")).agg(
+        F.kll_merge_agg_float("sketch", k).alias("sketch")
+    )
+    known = F.kll_sketch_get_n_float("sketch") > 0
+
+    def quantile(q: float) -> Column:
+        return F.when(known, F.kll_sketch_get_quantile_float("sketch", F.lit(q))).cast("double")
+
+    return merged.select("country_code", "year_month",
+                         quantile(0.5).alias("median_temperature"),
+                         quantile(0.9).alias("p90_temperature"))
 
 
 # ---------------------------------------------------------------- runners

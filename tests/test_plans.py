@@ -81,4 +81,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 
 def test_sketches_aggregate_partially(spark, sf001):
     assert "partial_hll_sketch_agg" in plan(music.run_approx_distinct_performers_per_style(spark, sf001))
-    assert "partial_percentile_approx" in plan(weather.run_approx_monthly_temperature_quantiles(spark, sf001))
+    text = plan(weather.run_approx_monthly_temperature_quantiles(spark, sf001))
+    # one sketch per station and month is built before the station join
+    assert "partial_kll_sketch_agg_float" in text[text.index("Join"):]
+    assert "partial_kll_merge_agg_float" in text
