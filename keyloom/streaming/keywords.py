@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom import schemas
 from keyloom.functions.labels import utc_seconds_label
 from keyloom.plans import messages as jobs
+from keyloom.sources.deliveries import delivery_path
 from keyloom.sources.store import TableStore
 
 COUNTER_SCHEMA = T.StructType(
@@ -39,6 +40,22 @@ def read_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return stream.select(*[f.name for f in schemas.MESSAGES.fields])
 
 
+def delivery_stream(spark: SparkSession, folder: str, name: str = "messages",
+                    fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message stream of one delivery: ``<folder>/<name>.<fmt>``.
+
+    A delivery written as a directory of part files is watched as that
+    directory; a delivery that is a single file is picked out of ``folder`` by
+    its file name.
+    """
+    path = delivery_path(folder, name, fmt)
+    file_name = path.rsplit("/", 1)[-1]
+    files = spark.read.format(fmt).schema(schemas.MESSAGES).load(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + file_name):
+        return read_message_stream(spark, folder, file_name, max_files_per_trigger, fmt)
+    return read_message_stream(spark, path, f"*.{fmt}", max_files_per_trigger, fmt)
+
+
 def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
     """True when the checkpoint at ``checkpoint`` has committed at least one batch."""
     try:
@@ -146,8 +163,8 @@ def start_watermarked_counter(
 
 # ---------------------------------------------------------------- runners
 
-def run_stream_keyword_counts(spark: SparkSession, folder: str, store: TableStore | None = None,
-                              file_glob: str = "messages.parquet") -> DataFrame:
+def run_stream_keyword_counts(spark: SparkSession, folder: str,
+                              store: TableStore | None = None) -> DataFrame:
     """Run the keyword stream over the message files of ``folder`` until it has
     processed every file present, then return the counter table's totals.
 
@@ -156,7 +173,7 @@ def run_stream_keyword_counts(spark: SparkSession, folder: str, store: TableStor
     """
     store = store or TableStore.for_folder(spark, folder)
     table, checkpoint = store.path("twitter_stream"), store.path("_checkpoints/twitter_stream")
-    query = start_keyword_counter(spark, read_message_stream(spark, folder, file_glob), table,
-                                  checkpoint, available_now=True)
+    query = start_keyword_counter(spark, delivery_stream(spark, folder), table, checkpoint,
+                                  available_now=True)
     query.awaitTermination()
     return counter_totals(spark, table)

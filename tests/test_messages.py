@@ -259,3 +259,13 @@ def test_continuous_stream_with_processing_time_trigger(spark, scratch, sf0001):
     got = stream.counter_totals(spark, table)
     want = messages.keyword_window_counts(msgs)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_runner_reads_a_delivery_written_as_part_files(spark, scratch, sf0001):
+    folder = os.path.join(scratch, "partitioned_delivery")
+    messages.deliveries.messages(spark, sf0001).repartition(3).write.parquet(
+        os.path.join(folder, "messages.parquet"))
+    store = TableStore(root=os.path.join(scratch, "stream_runner_parts"))
+    got = stream.run_stream_keyword_counts(spark, folder, store)
+    want = messages.run_keyword_counts_batch(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
