@@ -47,15 +47,21 @@ def _label_counts(counts: DataFrame) -> DataFrame:
 
 
 def keyword_window_counts(messages: DataFrame, time_col: str = "received_at",
-                          seconds: int = WINDOW_SECONDS) -> DataFrame:
+                          seconds: int = WINDOW_SECONDS, weight: str | None = None) -> DataFrame:
     """(keyword, interval, count) per epoch-aligned tumbling window on ``time_col``.
 
-    ``interval`` is the window end as UTC ``yyyy-MM-dd HH:mm:ss``.
+    ``interval`` is the window end as UTC ``yyyy-MM-dd HH:mm:ss``. With
+    ``weight``, each occurrence counts that column's value (for example -1 to
+    retract a message counted before) and zero sums are left out.
     """
-    occ = keyword_occurrences(messages, time_col)
+    keep = (weight,) if weight else ()
+    occ = keyword_occurrences(messages, time_col, keep=keep)
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
     counts = occ.groupBy("keyword", window_end_seconds("ts", seconds).alias("window_end")).agg(
-        F.count(F.lit(1)).alias("count")
+        amount.alias("count")
     )
+    if weight:
+        counts = counts.where(F.col("count") != 0)
     return _label_counts(counts)
 
 

@@ -10,13 +10,16 @@ the checkpoint continues with the next batch id. A fresh start (no committed
 batch in the checkpoint) empties the table first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyloom import schemas
 from keyloom.functions.labels import utc_seconds_label
@@ -70,9 +73,11 @@ def empty_counter_table(spark: SparkSession, table_path: str) -> None:
 
 
 def counter_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """(keyword, interval, count): the counter table's totals over all batches."""
+    """(keyword, interval, count): the counter table's totals over all batches
+    (pairs whose increments cancel out are left out)."""
     stored = spark.read.schema(COUNTER_SCHEMA).parquet(table_path)
-    return stored.groupBy("keyword", "interval").agg(F.sum("count").cast("long").alias("count"))
+    totals = stored.groupBy("keyword", "interval").agg(F.sum("count").cast("long").alias("count"))
+    return totals.where(F.col("count") > 0)
 
 
 def batch_counter_sink(table_path: str, counts: Callable[[DataFrame], DataFrame]):
@@ -97,6 +102,46 @@ def _start(stream: DataFrame, sink, checkpoint: str, trigger_seconds: int, avail
     return writer.start()
 
 
+KEPT_COPY_STATE = "received_us BIGINT, text STRING"
+COPY_CHANGES = "msg_id BIGINT, received_us BIGINT, text STRING, sign INT"
+
+
+def _copy_order(received_us: int, text) -> tuple:
+    """Earliest arrival first, then text in code-point order with null first."""
+    return (received_us, text is not None, text or "")
+
+
+def _keep_earliest_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Per message id: emit +1 for a newly kept copy and -1 for the copy it replaces."""
+    best = None
+    for batch in batches:
+        for received_us, text in zip(batch["received_us"], batch["text"]):
+            text = None if pd.isna(text) else text
+            if best is None or _copy_order(int(received_us), text) < _copy_order(*best):
+                best = (int(received_us), text)
+    old = state.get if state.exists else None
+    if best is None or (old is not None and _copy_order(*old) <= _copy_order(*best)):
+        return
+    rows = [(key[0], best[0], best[1], 1)]
+    if old is not None:
+        rows.append((key[0], old[0], old[1], -1))
+    state.update(best)
+    yield pd.DataFrame(rows, columns=["msg_id", "received_us", "text", "sign"])
+
+
+def earliest_copy_changes(stream: DataFrame) -> DataFrame:
+    """Signed changes of the kept copy per msg_id: the earliest received copy,
+    ties broken by text with null first, kept in checkpointed state.
+
+    A copy that arrives after a later one was kept replaces it: the old copy
+    is emitted with sign -1 and the new one with +1.
+    """
+    slim = stream.select("msg_id", F.unix_micros("received_at").alias("received_us"), "text")
+    return slim.groupBy("msg_id").applyInPandasWithState(
+        _keep_earliest_copy, COPY_CHANGES, KEPT_COPY_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def start_keyword_counter(
     spark: SparkSession,
     stream: DataFrame,
@@ -106,17 +151,30 @@ def start_keyword_counter(
     window_seconds: int = jobs.WINDOW_SECONDS,
     trigger_seconds: int = TRIGGER_SECONDS,
     available_now: bool = False,
-    dedup_ids: bool = False,
+    dedup_ids: bool | str = False,
 ) -> StreamingQuery:
     """Count keywords per window of ``time_col`` into the counter table.
 
     With ``time_col='created_at'`` late messages add to their earlier windows.
-    With ``dedup_ids`` each msg_id is counted once: seen ids are kept in the
-    checkpointed state store across batches and restarts, and the first
-    delivery to arrive is the one counted.
+    With ``dedup_ids`` each msg_id is counted once, with seen ids kept in the
+    checkpointed state store across batches and restarts: ``"first"`` (or
+    True) counts the first delivery to arrive and stays in the JVM;
+    ``"earliest"`` counts the earliest received copy (ties by text, null
+    first) whatever the arrival order, retracting a copy counted before when
+    an earlier one arrives; it keeps per-id state in Python, so it costs more
+    per message. Only ``received_at`` windows apply to ``"earliest"``.
     """
     if not has_committed_batches(spark, checkpoint):
         empty_counter_table(spark, table_path)
+    if dedup_ids == "earliest":
+        changes = earliest_copy_changes(stream)
+
+        def counts(batch: DataFrame) -> DataFrame:
+            timed = batch.withColumn("received_at", F.timestamp_micros("received_us"))
+            return jobs.keyword_window_counts(timed, "received_at", window_seconds, weight="sign")
+
+        return _start(changes, batch_counter_sink(table_path, counts), checkpoint, trigger_seconds,
+                      available_now)
     if dedup_ids:
         stream = stream.dropDuplicates(["msg_id"])
     sink = batch_counter_sink(

@@ -269,3 +269,26 @@ def test_stream_runner_reads_a_delivery_written_as_part_files(spark, scratch, sf
     got = stream.run_stream_keyword_counts(spark, folder, store)
     want = messages.run_keyword_counts_batch(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_earliest_copy_stream_is_exact_in_any_arrival_order(spark, scratch, odd):
+    src = os.path.join(scratch, "stream_src_reversed")
+    os.makedirs(src, exist_ok=True)
+    con = duck(odd)
+    ranked = ("SELECT *, row_number() OVER (PARTITION BY msg_id "
+              "ORDER BY received_at, text NULLS FIRST) AS r FROM messages")
+    # later copies of a message arrive one file before its earliest copy
+    for i, cond in enumerate(["r > 1", "r = 1"]):
+        path = os.path.join(src, f"part{i:02d}.parquet")
+        con.execute(f"COPY (SELECT * EXCLUDE (r) FROM ({ranked}) WHERE {cond}) "
+                    f"TO '{path}' (FORMAT parquet)")
+        _stamp(path, i)
+    table, ckpt = os.path.join(scratch, "earliest_table"), os.path.join(scratch, "earliest_ckpt")
+    s = stream.read_message_stream(spark, src, "part*.parquet", max_files_per_trigger=1)
+    stream.start_keyword_counter(spark, s, table, ckpt, dedup_ids="earliest",
+                                 available_now=True).awaitTermination()
+    got = stream.counter_totals(spark, table)
+    want = messages.keyword_counts_dedup(messages.deliveries.messages(spark, odd))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    retracted = spark.read.schema(stream.COUNTER_SCHEMA).parquet(table).where("count < 0").count()
+    assert retracted > 0
