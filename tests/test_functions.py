@@ -107,3 +107,12 @@ def test_window_boundary_opens_next_window(spark):
     df = spark.createDataFrame([(ts,)], "t TIMESTAMP")
     end = df.select(window_end_seconds("t", 5)).collect()[0][0]
     assert end == int(dt.datetime(2024, 1, 1, 0, 0, 10, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_utc_labels_before_the_epoch(spark):
+    ts = dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t TIMESTAMP")
+    row = df.select(utc_timestamp_label("t"), utc_hour_label("t"), window_end_seconds("t", 5)).collect()[0]
+    assert row[0] == "1969-12-31 23:59:59"
+    assert row[1] == "1969-12-31 23:00:00"
+    assert row[2] == 0
