@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from keyloom import schemas
 from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date
+from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.plans import music
 from keyloom.sources.store import Layout, TableStore
 
@@ -231,7 +232,9 @@ def run_albums_by_country(spark: SparkSession, folder: str, store: TableStore |
     """Upsert the loaded albums into ``albums_by_country``; quarantine goes to
     ``albums_by_country_quarantine``."""
     store = _store(spark, folder, store)
-    quarantine = write_albums_by_country(spark, music.loaded_albums(spark, folder), store)
+    # Both outputs come from the loaded albums, so the load is materialised once.
+    albums = reliable_checkpoint(music.loaded_albums(spark, folder))
+    quarantine = write_albums_by_country(spark, albums, store)
     store.overwrite(quarantine, "albums_by_country_quarantine")
     return read_albums_by_country(spark, store)
 
