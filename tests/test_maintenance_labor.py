@@ -114,3 +114,20 @@ def test_load_unemployment_later_line_wins(spark):
     assert len(rows) == 1 and rows[0].unemployed_percentage_to_labor == 8.0
     assert rows[0].footnotes == ""
     assert labor.high_unemployment_years(labor.load_unemployment(lines)).count() == 0
+
+
+def test_footnotes_kept_on_request(spark, scratch):
+    import os
+
+    # Made-up CSV lines for the test.
+    rows = [(1, "h"), (2, "1950,1,2,3.5,4,5.5,6,7,8,9.5,10,1"), (3, "1951,1,2,3.5,4,5.5,6,7,8,9.5,10,")]
+    lines = spark.createDataFrame(rows, schemas.LABOR_LINES)
+    notes = {r.year: r.footnotes for r in labor.load_unemployment(lines, keep_footnotes=True).collect()}
+    assert notes == {1950: "1", 1951: ""}
+    path = os.path.join(scratch, "labor_csv")
+    os.makedirs(path, exist_ok=True)
+    with open(os.path.join(path, "labor.csv"), "w") as f:
+        f.write("\n".join(line for _, line in rows) + "\n")
+    from_csv = {r.year: r.footnotes for r in labor.load_unemployment_csv(spark, path, keep_footnotes=True).collect()}
+    assert from_csv == {1950: "1", 1951: ""}
+    assert {r.footnotes for r in labor.load_unemployment_csv(spark, path).collect()} == {""}
