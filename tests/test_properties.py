@@ -93,3 +93,16 @@ def test_ranks_match_a_sort(spark, pairs):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({(g, r[2]): i + 1 for i, r in enumerate(ordered)})
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 9999)), st.integers(1, 12)),
+                min_size=1, max_size=60))
+def test_decade_and_month_labels(spark, pairs):
+    from keyloom.functions import decade_label, year_month_label
+
+    df = spark.createDataFrame(pairs, "y INT, m INT")
+    got = [tuple(r) for r in df.select(decade_label("y"), year_month_label("y", "m")).collect()]
+    want = [(None, None) if y is None else (f"{y - y % 10}-{y - y % 10 + 10}", f"{y}-{m:02d}")
+            for y, m in pairs]
+    assert got == want
