@@ -10,7 +10,6 @@ pre-token: the library's own model by default.
 import json
 import os
 import re
-import sys
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -22,7 +21,7 @@ import regex
 CACHE_WORDS = 1_000_000
 
 # How byte-level vocabularies split a text before merging, for the regex module
-# and, with the same result on texts without UNUSUAL characters, for re.
+# and, with the same result on usual words, for re.
 BYTE_LEVEL_SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
@@ -30,10 +29,12 @@ FASTER = {r"[\p{L}]": r"[^\W\d_]", r"\p{L}+": r"[^\W\d_]+", r"[\p{N}]": r"\d", r
           r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)"}
 
 
-def _unusual() -> str:
-    """Numbers that are not decimal digits, and separators that only Python calls white space."""
-    odd = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl")]
-    return "[\x1c-\x1f" + "".join(odd) + "]"
+# White space to Python but not to the library.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+
+class UnusualWord(ValueError):
+    """A word whose characters the two ways of splitting sort differently."""
 
 
 def tokenizer_path(name: str) -> str:
@@ -84,21 +85,31 @@ class TextEncoder(dict):
         for exact, fast in FASTER.items():
             split = split.replace(exact, fast)
         self.split_usual = re.compile(split).findall
-        self.unusual = re.compile(_unusual()).search
         special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
         self.special = re.compile(f"({special})").split
         self.letters = {b: ord(c) for b, c in byte_letters().items()}
 
+    def _merged(self, word: str) -> bytes:
+        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", self.merge(letters)).tobytes()
+
     def __missing__(self, word: str) -> bytes:
+        if not word.isascii() and any(unicodedata.category(c) in ("No", "Nl") for c in word):
+            raise UnusualWord
         if len(self) >= CACHE_WORDS:
             self.clear()
-        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        ids = self[word] = array("I", self.merge(letters)).tobytes()
+        ids = self[word] = self._merged(word)
         return ids
 
     def _plain(self, text: str) -> bytes:
-        split = self.split if self.unusual(text) else self.split_usual
-        return b"".join([self[word] for word in split(lower(text) if self.lowers else text)])
+        if self.lowers:
+            text = lower(text)
+        if not any(c in text for c in SEPARATORS):
+            try:
+                return b"".join([self[word] for word in self.split_usual(text)])
+            except UnusualWord:
+                pass
+        return b"".join([self.get(word) or self._merged(word) for word in self.split(text)])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text``; none for an empty or null text."""
