@@ -33,7 +33,7 @@ from keyloom.operators.staging import Staging
 
 LENGTH = 200
 LETTER = 50  # bytes per letter, and per anchor
-TASK_BYTES = 4_000_000  # of distinct stretches that one task merges, on average
+TASK_BYTES = 1_000_000  # of distinct stretches that one task merges, on average
 SHARDS = 4
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,23 +104,23 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             anchors[named[first].astype(np.int64)].view(np.int64), content.view(np.int64))
 
 
-def transform(letters: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One shard's positions in the order of their suffixes, by prefix doubling over letters.
+def transform(letters: np.ndarray, after: np.ndarray, limit: int) -> np.ndarray:
+    """One shard's positions in the order of their next LENGTH bytes, by prefix doubling over letters.
 
     ``letters`` holds the number of the letter at each position (0: the string
-    ends before a whole letter) and ``after`` the position one letter on.
+    ends before a whole letter), below ``limit``, and ``after`` the position one letter on.
     """
     n = len(letters)
     rank, letters_sorted = letters, 1
     while True:
-        key = rank * (n + 1) + np.where(letters > 0, rank[after], 0)
+        key = rank * limit + np.where(letters > 0, rank[after], 0)
         order = np.argsort(key)
         changes = np.ones(n, bool)
         changes[1:] = key[order[1:]] != key[order[:-1]]
         new = np.empty(n, np.int64)
         new[order] = changes.cumsum() - 1
         letters_sorted *= 2
-        if letters_sorted * LETTER > 2 * LENGTH or changes.all():
+        if letters_sorted * LETTER >= LENGTH or changes.all():
             return order
         rank, after = new, after[after]
 
@@ -152,7 +152,7 @@ def repeated_windows(strings: list[bytes], copies: np.ndarray, shards: int = SHA
     cuts = np.unique(np.concatenate([[0], stops[cuts], [n]]))
     # The interleaving starts with one shard after the other, all in one interval.
     merged = np.concatenate([
-        transform(np.unique(letters[a:b], return_inverse=True)[1] + (letters[a:b].min() > 0), after[a:b] - a) + a
+        transform(letters[a:b], after[a:b] - a, n + 1) + a
         for a, b in zip(cuts[:-1], cuts[1:])])
     interval = np.zeros(n, np.int64)
     ended = merged[letters[merged] == 0]
