@@ -8,13 +8,14 @@ in a register with the probability Jaccard similarity of their shingles.
 Bands of registers give candidate pairs, and the exact Jaccard similarity of
 the shingle sets decides. In a bucket of many similar texts, each is compared
 with the most central one; only texts that are not connected that way are
-compared with the others.
+compared with the others: in pairs in a small bucket, block by block in a large one.
 """
 
 import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ MIN_SIMILARITY = 0.8
 BANDS = 32
 BAND_REGISTERS = 7  # 0.9995 of the pairs at similarity 0.8 share a band
 
+# Buckets with more texts are compared in blocks of BLOCK_TEXTS.
+SMALL_BUCKET = 40
+BLOCK_TEXTS = 1000
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit numbers from 64-bit numbers."""
@@ -145,6 +150,42 @@ def similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFra
             .select("a", "b", "x", "y").mapInArrow(work, "a long, b long"))
 
 
+def similar_in_blocks(strays: DataFrame, members: DataFrame, sets: DataFrame,
+                      min_similarity: float) -> DataFrame:
+    """Similar pairs (a, b) of the ``strays`` and the ``members`` of their buckets.
+
+    Members of a bucket are dealt over blocks of bounded size, and its strays visit
+    every block. Only similar pairs leave the tasks.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
+    block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
+    held = members.select("bucket", "doc", block.alias("block")).join(sets, "doc")
+    asking = strays.select("bucket", F.col("stray").alias("doc"),
+                           F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")).join(sets, "doc").select(
+        F.col("bucket").alias("asked_bucket"), F.col("block").alias("asked_block"),
+        F.col("doc").alias("asking"), F.col("shingles").alias("own"))
+
+    def compare(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(held) and len(asking):
+            docs = held["doc"].to_numpy()
+            sizes = held["shingles"].map(len).to_numpy() // 8
+            names, place = np.unique(
+                np.frombuffer(b"".join(held["shingles"]), np.uint64), return_inverse=True)
+            starts = np.concatenate([[0], sizes.cumsum()[:-1]])
+            for doc, shingles in zip(asking["asking"], asking["own"]):
+                own = np.frombuffer(shingles, np.uint64)
+                present = np.isin(names, own, assume_unique=True)
+                shared = np.add.reduceat(present[place], starts, dtype=np.int64)
+                close = (shared >= min_similarity * (sizes + len(own) - shared)) & (docs != doc)
+                found += [(min(doc, d), max(doc, d)) for d in docs[close].tolist()]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return held.groupBy("bucket", "block").cogroup(
+        asking.groupBy("asked_bucket", "asked_block")).applyInPandas(
+        compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id``, ``group_id`` and ``kept`` for every row of ``docs``.
 
@@ -177,13 +218,17 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     groups = connected_components(links, staging, "first")
 
     members = staging.write(shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("part")).join(centres, "bucket"), "members")
+        "bucket", "size", "doc", F.coalesce("component", "doc").alias("part")).join(centres, "bucket"), "members")
     heads = members.where("doc = centre").select("bucket", F.col("part").alias("main"))
     strays = members.join(heads, "bucket").where("part <> main").select(
-        "bucket", F.col("doc").alias("stray"), F.col("part").alias("stray_part"))
-    more = strays.join(members, "bucket").where("part <> stray_part and doc <> centre").select(
+        "bucket", "size", F.col("doc").alias("stray"), F.col("part").alias("stray_part"))
+    small = F.col("size") <= SMALL_BUCKET
+    more = strays.where(small).drop("size").join(members.where(small), "bucket").where("part <> stray_part and doc <> centre").select(
         F.least("doc", "stray").alias("a"), F.greatest("doc", "stray").alias("b")).distinct()
-    links = staging.write(links.union(similar(more, sets, min_similarity)), "all-links")
+    contested = strays.where(~small).select("bucket").distinct()
+    blocks = similar_in_blocks(
+        strays.where(~small), members.join(contested, "bucket", "left_semi"), sets, min_similarity)
+    links = staging.write(links.union(similar(more, sets, min_similarity)).union(blocks), "all-links")
     groups = connected_components(links, staging, "all")
     for name in ("sets", "shared", "members", "links"):
         staging.drop(name)
