@@ -2,10 +2,8 @@
 
 from keyloom.operators.checkpoint import checkpoint_dir, reliable_checkpoint
 from keyloom.operators.conflicts import key_conflicts
-from keyloom.operators.joins import broadcast_if_small, lookup_join
 from keyloom.operators.ranking import (
     rank_within_groups,
-    skip_k,
     skip_k_per_group,
     tail_sum,
     top_k,
@@ -14,7 +12,7 @@ from keyloom.operators.ranking import (
 from keyloom.operators.upsert import counter_merge, keyed_upsert, latest_per_key, partial_upsert
 
 __all__ = [
-    "broadcast_if_small", "checkpoint_dir", "counter_merge", "key_conflicts", "keyed_upsert",
-    "latest_per_key", "lookup_join", "partial_upsert", "rank_within_groups",
-    "reliable_checkpoint", "skip_k", "skip_k_per_group", "tail_sum", "top_k", "top_k_per_group",
+    "checkpoint_dir", "counter_merge", "key_conflicts", "keyed_upsert",
+    "latest_per_key", "partial_upsert", "rank_within_groups",
+    "reliable_checkpoint", "skip_k_per_group", "tail_sum", "top_k", "top_k_per_group",
 ]

@@ -115,19 +115,19 @@ def run_load_unemployment(spark: SparkSession, folder: str, store: TableStore |
 def run_unemployment_rates(spark: SparkSession, folder: str) -> DataFrame:
     """(year, unemployed_percentage_to_labor) in ascending year order, over the deliveries
     in ``folder``."""
-    return unemployment_rates(run_load_unemployment(spark, folder))
+    return unemployment_rates(load_unemployment(deliveries.labor_lines(spark, folder)))
 
 
 def run_unemployment_records(spark: SparkSession, folder: str) -> DataFrame:
     """Whole records bound by name to the declared type, in ascending year order, over the
     deliveries in ``folder``."""
-    return unemployment_records(run_load_unemployment(spark, folder))
+    return unemployment_records(load_unemployment(deliveries.labor_lines(spark, folder)))
 
 
 def run_high_unemployment_years(spark: SparkSession, folder: str) -> DataFrame:
     """Years with a rate strictly above ``threshold``, ordered by year, over the deliveries
     in ``folder``."""
-    return high_unemployment_years(run_load_unemployment(spark, folder))
+    return high_unemployment_years(load_unemployment(deliveries.labor_lines(spark, folder)))
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -12,6 +12,7 @@ from keyloom import schemas
 from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date
 from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.plans import music
+from keyloom.sources import deliveries
 from keyloom.sources.store import Layout, TableStore
 
 UNKNOWN = "Unknown"
@@ -191,12 +192,10 @@ def _store(spark, folder, store):
 
 
 def run_clean_performers(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Load performers, clean them and write ``performers_cleaned`` (the loaded
-    table is read, never overwritten)."""
+    """Clean the loaded performers and write ``performers_cleaned``, the only table
+    that this job writes."""
     store = _store(spark, folder, store)
-    loaded = music.run_load_performers(spark, folder, store)
-    cleaned = clean_performers(loaded)
-    store.overwrite(cleaned, "performers_cleaned")
+    store.overwrite(clean_performers(music.loaded_performers(spark, folder)), "performers_cleaned")
     return store.read(spark, "performers_cleaned", schemas.PERFORMERS)
 
 
@@ -241,9 +240,13 @@ def run_albums_by_country(spark: SparkSession, folder: str, store: TableStore |
 
 def run_albums_for_country_year(spark: SparkSession, folder: str, store: TableStore | None = None,
                                 country: str = DEFAULT_COUNTRY, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Read one (country, year) slice of ``albums_by_country``, building the table
-    from the folder's albums first if the store does not have it yet."""
-    store = _store(spark, folder, store)
+    """Read one (country, year) slice of the re-keyed albums.
+
+    The table is built once per state of the albums delivery: a changed delivery
+    has another fingerprint, and so another table.
+    """
+    state = deliveries.fingerprint(spark, folder, "albums")
+    store = _store(spark, folder, store).child(f"albums-{state}")
     if not store.exists(spark, "albums_by_country"):
         run_albums_by_country(spark, folder, store)
     return albums_for_country_year(spark, store, country, year)
@@ -251,9 +254,9 @@ def run_albums_for_country_year(spark: SparkSession, folder: str, store: TableSt
 
 def run_migrate_table(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Migrate the loaded ``albums`` table into a separate store, upserting by title."""
-    source = _store(spark, folder, store)
+    store = _store(spark, folder, store)
+    source, target = store.child("to_migrate"), store.child("migrated")
     music.run_load_albums(spark, folder, source)
-    target = source.child("migrated")
     return migrate_table(spark, source, target, "albums", ["title"], schemas.ALBUMS)
 
 

@@ -111,6 +111,14 @@ def keyword_totals(messages: DataFrame) -> DataFrame:
     )
 
 
+def keyword_counts_by_hour_of_day(messages: DataFrame) -> DataFrame:
+    """(keyword, hour_of_day, count) by the UTC hour in which messages arrived, over all days."""
+    hour = F.floor(F.unix_micros("received_at") / F.lit(3_600_000_000)) % 24
+    return keyword_occurrences(messages.withColumn("hour_of_day", F.pmod(hour, F.lit(24)).cast("int")),
+                               keep=["hour_of_day"]).groupBy("keyword", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("count"))
+
+
 def message_token_counts(messages: DataFrame) -> DataFrame:
     """(token, occurrences) for every token of every message."""
     return messages.select(F.explode(tokenize("text")).alias("token")).groupBy("token").agg(
@@ -241,6 +249,11 @@ def run_keyword_totals(spark: SparkSession, folder: str) -> DataFrame:
     return keyword_totals(deliveries.messages(spark, folder))
 
 
+def run_keyword_counts_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword totals per UTC hour of day, to size the stream's peak load."""
+    return keyword_counts_by_hour_of_day(deliveries.messages(spark, folder))
+
+
 def run_message_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(token, occurrences) for every token of every message, over the deliveries in
     ``folder``."""
@@ -311,6 +324,11 @@ KEYWORD_TOTALS_DUCKDB_SQL = f"""
 SELECT keyword, count(*) AS count FROM ({_occurrences_duckdb("received_at")}) GROUP BY 1
 """
 
+KEYWORD_COUNTS_BY_HOUR_OF_DAY_DUCKDB_SQL = f"""
+SELECT keyword, CAST(epoch_us(ts) // 3600000000 % 24 AS INTEGER) AS hour_of_day, count(*) AS count
+FROM ({_occurrences_duckdb("received_at")}) GROUP BY 1, 2
+"""
+
 MESSAGE_TOKEN_COUNTS_DUCKDB_SQL = f"""
 SELECT token, count(*) AS occurrences FROM (SELECT unnest({_TOKENS}) AS token FROM messages) GROUP BY 1
 """

@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from keyloom import schemas
 from keyloom.functions.labels import decade_label, recode
 from keyloom.functions.text import is_not_blank
-from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.operators.conflicts import key_conflicts
-from keyloom.operators.joins import broadcast_if_small
-from keyloom.operators.ranking import rank_within_groups, top_k, top_k_per_group
+from keyloom.operators.ranking import rank_within_groups, skip_k_per_group, top_k, top_k_per_group
 from keyloom.operators.upsert import latest_per_key
 from keyloom.sources import deliveries
 from keyloom.sources.csv import read_csv, read_csv_with_list_column, with_file_order
@@ -149,6 +147,13 @@ def top_styles_with_others(distribution: DataFrame, n: int = 10) -> DataFrame:
     return ranked.unionByName(others)
 
 
+def styles_below_top(distribution: DataFrame, n: int = 10) -> DataFrame:
+    """(type, rank, style, count): the styles that ``top_styles_with_others`` sums up as ``Others``."""
+    known = distribution.where((F.col("style") != UNKNOWN) & F.col("type").isin(*REPORTED_TYPES))
+    return skip_k_per_group(known, ["type"], _style_order(), n).select(
+        "type", F.col("rank").cast("int"), "style", F.col("count").cast("long"))
+
+
 def style_rank_within_type(distribution: DataFrame) -> DataFrame:
     """(type, style, count, rank): every style ranked within its type by count
     descending, then style ascending; ranks are 1, 2, 3 ... with no ties."""
@@ -284,19 +289,12 @@ def top_performers_by_albums(per_performer: DataFrame, k: int = 10) -> DataFrame
 def orphan_albums(albums: DataFrame, performers: DataFrame) -> DataFrame:
     """(title, performer) of albums whose performer is null or matches no name.
 
-    Albums are first reduced to their distinct credited names (a partial
-    aggregation, so a catch-all performer credited on a large share of albums
-    is one row per task), the names without a performer row are found, and the
-    albums are then matched against those few names. When they fit the
-    broadcast bound, album rows are never shuffled by performer.
+    One anti-join: a null performer matches nothing and stays. Spark broadcasts
+    the names when their size allows; in a shuffled join, adaptive execution
+    splits the partition of a performer credited on a large share of albums.
     """
-    credited = albums.where(F.col("performer").isNotNull()).select("performer").distinct()
     names = performers.select("name")
-    unknown = credited.join(names, credited["performer"] == names["name"], "left_anti")
-    unknown = reliable_checkpoint(unknown.select("performer", F.lit(True).alias("__unknown")))
-    flagged = albums.join(broadcast_if_small(unknown), "performer", "left")
-    orphan = F.col("performer").isNull() | F.col("__unknown").isNotNull()
-    return flagged.where(orphan).select("title", "performer")
+    return albums.join(names, albums["performer"] == names["name"], "left_anti").select("title", "performer")
 
 
 def album_title_collisions(delivery: DataFrame) -> DataFrame:
@@ -326,7 +324,7 @@ def unlisted_performer_countries(performers: DataFrame, countries: DataFrame) ->
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("performers"))
     )
-    listed = broadcast_if_small(countries.select("name").distinct())
+    listed = countries.select("name")
     return per_country.join(listed, per_country["country"] == listed["name"], "left_anti")
 
 
@@ -375,9 +373,9 @@ def run_load_countries(spark: SparkSession, folder: str, store: TableStore | Non
 
 
 def run_load_music(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Bulk-load performers, albums and countries into their tables (each emptied
-    first); return (table, rows) for the three loaded tables."""
-    store = _store(spark, folder, store)
+    """Bulk-load performers, albums and countries into a catalog store of their own
+    (each table emptied first); return (table, rows) for the three loaded tables."""
+    store = store or TableStore.for_folder(spark, folder).child("catalog")
     loaded = [
         ("performers", run_load_performers(spark, folder, store)),
         ("albums", run_load_albums(spark, folder, store)),
@@ -410,6 +408,11 @@ def run_top_styles_with_others(spark: SparkSession, folder: str, store: TableSto
     return _refresh(_store(spark, folder, store), spark, result, "top10_styles", schemas.TOP_STYLES)
 
 
+def run_styles_below_top_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """The styles ranked 11th or later for solo artists and for groups."""
+    return styles_below_top(style_distribution(loaded_performers(spark, folder, _TYPED_STYLES)))
+
+
 def run_style_rank_within_type(spark: SparkSession, folder: str) -> DataFrame:
     """(type, style, count, rank): every style ranked within its type by count descending,
     then style ascending; ranks are 1, 2, 3 ... with no ties, over the deliveries in
@@ -554,6 +557,12 @@ FROM types t LEFT JOIN ranked r ON r.type = t.type AND r.rank > 10
 GROUP BY t.type
 """
 
+STYLES_BELOW_TOP_TEN_DUCKDB_SQL = f"""
+SELECT type, CAST(row_number() OVER (PARTITION BY type ORDER BY count DESC, style) AS INTEGER) AS rank,
+       style, CAST(count AS BIGINT) AS count
+FROM ({STYLE_DISTRIBUTION_DUCKDB_SQL}) WHERE style <> 'Unknown' QUALIFY rank > 10
+"""
+
 STYLE_RANK_WITHIN_TYPE_DUCKDB_SQL = f"""
 WITH d AS ({STYLE_DISTRIBUTION_DUCKDB_SQL})
 SELECT type, style, CAST(count AS BIGINT) AS count,

@@ -7,13 +7,12 @@ meets the station table: the station join never sees individual readings, and
 a very busy station is reduced by partial aggregation before any shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom import schemas
 from keyloom.functions.labels import day_label, truncate_to_int, year_month_label
 from keyloom.operators.conflicts import key_conflicts
-from keyloom.operators.joins import broadcast_if_small
 from keyloom.operators.ranking import top_k_per_group
 from keyloom.operators.upsert import latest_per_key
 from keyloom.sources import deliveries
@@ -79,9 +78,7 @@ def label_sky_conditions(readings: DataFrame, sky_codes: DataFrame) -> DataFrame
     """Truncate the delivered sky code to INT and add its label from the lookup
     (null for a null code or a code without a lookup row)."""
     typed = readings.withColumn("sky_condition", truncate_to_int("sky_condition"))
-    labels = broadcast_if_small(
-        sky_codes.select(F.col("code"), F.col("condition").alias("sky_condition_text"))
-    )
+    labels = sky_codes.select(F.col("code"), F.col("condition").alias("sky_condition_text"))
     labelled = typed.join(labels, typed["sky_condition"] == labels["code"], "left")
     return labelled.drop("code")
 
@@ -260,16 +257,37 @@ def _hour_ordinal(y, m, d, h) -> Column:
             + (F.lit(h) if isinstance(h, int) else h))
 
 
-def station_readings_range(weather: DataFrame, station: str, start: tuple, end: tuple) -> DataFrame:
-    """One station's readings with (year, month, day, hour) between ``start`` and
-    ``end`` inclusive, in calendar order. The year bounds prune partitions."""
+def in_range(weather: DataFrame, station: str, start: tuple, end: tuple) -> DataFrame:
+    """The rows of one station with (year, month, day, hour) between ``start`` and ``end``."""
     ordinal = _hour_ordinal(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
-    lo, hi = _hour_ordinal(*start), _hour_ordinal(*end)
     return weather.where(
         (F.col("weather_station") == F.lit(station))
         & F.col("year").between(start[0], end[0])
-        & ordinal.between(lo, hi)
-    ).select(*RAW_COLUMNS)
+        & ordinal.between(_hour_ordinal(*start), _hour_ordinal(*end)))
+
+
+def station_readings_range(weather: DataFrame, station: str, start: tuple, end: tuple) -> DataFrame:
+    """One station's readings with (year, month, day, hour) between ``start`` and
+    ``end`` inclusive, in calendar order. The year bounds prune partitions."""
+    return in_range(weather, station, start, end).select(*RAW_COLUMNS)
+
+
+def station_gaps(readings: DataFrame) -> DataFrame:
+    """(weather_station, first_missing, last_missing, hours): runs of hours without a reading.
+
+    A run lies between two readings of a station. Readings whose date or hour is
+    not in the calendar are ignored. A station's distinct hours are few enough
+    for one task, however often its lines are delivered.
+    """
+    when = F.expr("try_make_timestamp_ntz(year, month, day, hour, 0, 0)")
+    hours = readings.select("weather_station", when.alias("at")).where("at IS NOT NULL").distinct()
+    later = F.lead("at").over(Window.partitionBy("weather_station").orderBy("at"))
+    gaps = hours.withColumn("next", later).withColumn(
+        "hours", F.expr("timestampdiff(HOUR, at, next) - 1").cast("long")).where("hours > 0")
+    shape = "yyyy-MM-dd HH:00:00"
+    return gaps.select(
+        "weather_station", F.date_format(F.expr("at + INTERVAL 1 HOUR"), shape).alias("first_missing"),
+        F.date_format(F.expr("next - INTERVAL 1 HOUR"), shape).alias("last_missing"), "hours")
 
 
 def approx_monthly_temperature_quantiles(
@@ -406,6 +424,11 @@ def run_station_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return station_daily_coverage(loaded_readings(spark, folder, ["temperature"]))
 
 
+def run_station_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's outages: runs of consecutive hours without a reading."""
+    return station_gaps(deliveries.readings(spark, folder))
+
+
 def run_orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
     """(weather_station, readings) for station ids missing from the station list, over the
     deliveries in ``folder``."""
@@ -418,18 +441,17 @@ def run_reading_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return reading_key_conflicts(deliveries.readings(spark, folder))
 
 
-def run_station_readings_range(spark: SparkSession, folder: str, store: TableStore | None = None,
+def run_station_readings_range(spark: SparkSession, folder: str,
                                station: str = DEFAULT_RANGE_STATION,
                                start: tuple = DEFAULT_RANGE_START,
                                end: tuple = DEFAULT_RANGE_END) -> DataFrame:
-    """Read one station's hours in range from ``raw_weather_data``, loading the
-    folder's readings first if the store does not have the table yet."""
-    store = _store(spark, folder, store)
-    if store.exists(spark, "raw_weather_data"):
-        weather = store.read(spark, "raw_weather_data", schemas.RAW_WEATHER_DATA)
-    else:
-        weather = run_load_weather(spark, folder, store)
-    return station_readings_range(weather, station, start, end)
+    """One station's loaded readings between two hours, from the folder's deliveries.
+
+    Station and hour are the readings' key, so the delivery is filtered before
+    the latest line of each key is picked.
+    """
+    delivery = in_range(deliveries.readings(spark, folder), station, start, end)
+    return load_readings(delivery, deliveries.sky_codes(spark, folder))
 
 
 def run_approx_monthly_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +475,19 @@ SELECT * EXCLUDE (line_no) FROM readings
 QUALIFY row_number() OVER (PARTITION BY weather_station, year, month, day, hour ORDER BY line_no DESC) = 1
 """
 
+STATION_GAP_REPORT_DUCKDB_SQL = """
+WITH hours AS (
+  SELECT DISTINCT weather_station,
+         try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS at FROM readings),
+gaps AS (
+  SELECT weather_station, at, lead(at) OVER (PARTITION BY weather_station ORDER BY at) AS later
+  FROM hours WHERE at IS NOT NULL)
+SELECT weather_station, strftime(at + INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS first_missing,
+       strftime(later - INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS last_missing,
+       date_diff('hour', at, later) - 1 AS hours
+FROM gaps WHERE date_diff('hour', at, later) > 1
+"""
+
 LOAD_WEATHER_DIMENSIONS_DUCKDB_SQL = LOADED_STATIONS_DUCKDB_SQL
 
 LOAD_WEATHER_DUCKDB_SQL = f"""

@@ -95,7 +95,7 @@ TABLE_KEYS = {
     "weather_station": ["id"],
     "raw_weather_data": READING_KEY,
     "sky_condition_lookup": ["code"],
-    "twitter_stream": ["keyword", "interval"],
+    "keyword_counts": ["keyword", "interval"],
 }
 
 # Delivery name -> (schema, key) for the raw inputs read by the jobs.

@@ -43,6 +43,7 @@ def read_csv(
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("multiLine", multi_line)
+        .option("columnPruning", False)  # else unread columns are not checked
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -9,6 +9,7 @@ inferred. Any Spark source format can be used through ``fmt`` and ``options``.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom import schemas
@@ -35,6 +36,14 @@ def read_delivery(
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """A short text that changes when the files of delivery ``name`` do."""
+    files = spark.read.parquet(delivery_path(folder, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    key = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    return str(files.agg(F.sum(key)).first()[0]).replace("-", "m")
+
+
 def performers(spark: SparkSession, folder: str) -> DataFrame:
     return read_delivery(spark, folder, "performers")
 

@@ -8,7 +8,7 @@ store gives the write semantics the jobs need:
 * ``create_if_absent`` makes an empty table with its schema;
 * ``upsert`` merges rows into a table by key: new rows replace stored rows
   of the same key and other stored rows stay. The merged result is
-  checkpointed first, because a table cannot be rewritten from a plan that is
+  staged first, because a table cannot be rewritten from a plan that is
   still reading it. For a partitioned layout only the partitions that receive
   rows are read and rewritten (dynamic partition overwrite).
 
@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.operators.checkpoint import reliable_checkpoint
-from keyloom.operators.joins import broadcast_if_small
+from keyloom.operators.staging import Staging
 from keyloom.operators.upsert import keyed_upsert
 
 STORE_ROOT_CONF = "keyloom.store.root"
@@ -160,14 +159,25 @@ class TableStore:
         if not self.exists(spark, table):
             self._write(df, table, layout, dynamic=False)
             return
+        staging = Staging(spark)
         stored = self.read(spark, table, schema)
         partitioned = layout is not None and bool(layout.partition_by)
         if partitioned:
             # The new rows are used twice (which partitions they touch, and the
             # merge), so they are materialised once.
-            df = reliable_checkpoint(df)
+            df = staging.write(df, "new")
             parts = list(layout.partition_by)
-            touched = broadcast_if_small(df.select(*parts).distinct())
-            stored = stored.join(touched, on=parts, how="left_semi")
-        merged = reliable_checkpoint(keyed_upsert(stored, df, key))
+            # One row per folder written: literals let the reader skip the other folders.
+            touched = [tuple(row) for row in df.select(*parts).distinct().collect()]
+            in_touched = F.lit(False)
+            if len(parts) == 1:
+                in_touched = F.col(parts[0]).isin([row[0] for row in touched])
+            elif touched:
+                in_touched = F.struct(*parts).isin([F.struct(*map(F.lit, row)) for row in touched])
+                for i, part in enumerate(parts):
+                    in_touched &= F.col(part).isin(sorted({row[i] for row in touched}))
+            stored = stored.where(in_touched)
+        merged = staging.write(keyed_upsert(stored, df, key), "merged")
         self._write(merged, table, layout, dynamic=partitioned)
+        for name in ("new", "merged") if partitioned else ("merged",):
+            staging.drop(name)

@@ -85,7 +85,7 @@ def batch_counter_sink(table_path: str, counts: Callable[[DataFrame], DataFrame]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         increments = counts(batch).select("keyword", "interval", "count")
-        (increments.coalesce(1).write.mode("overwrite")
+        (increments.write.mode("overwrite")
          .parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
 
     return write
@@ -226,11 +226,11 @@ def run_stream_keyword_counts(spark: SparkSession, folder: str,
     """Run the keyword stream over the message files of ``folder`` until it has
     processed every file present, then return the counter table's totals.
 
-    The counter table is ``twitter_stream`` in the folder's store; the
+    The counter table is ``keyword_counts`` in the folder's store; the
     checkpoint sits beside it, so a rerun resumes instead of recounting.
     """
     store = store or TableStore.for_folder(spark, folder)
-    table, checkpoint = store.path("twitter_stream"), store.path("_checkpoints/twitter_stream")
+    table, checkpoint = store.path("keyword_counts"), store.path("_checkpoints/keyword_counts")
     query = start_keyword_counter(spark, delivery_stream(spark, folder), table, checkpoint,
                                   available_now=True)
     query.awaitTermination()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from keyloom import schemas
 from keyloom.operators import (
-    broadcast_if_small, counter_merge, key_conflicts, keyed_upsert, latest_per_key,
-    partial_upsert, rank_within_groups, skip_k, top_k, top_k_per_group,
+    counter_merge, key_conflicts, keyed_upsert, latest_per_key,
+    partial_upsert, rank_within_groups, top_k, top_k_per_group,
 )
 from keyloom.sources.csv import parse_lines, read_csv, read_csv_with_list_column
 from keyloom.sources.store import TableStore
@@ -67,14 +67,6 @@ def test_top_k_per_group_and_skip(spark):
     assert sorted((r.g, r.v, r.rank) for r in top.collect()) == [
         ("a", 27, 3), ("a", 28, 2), ("a", 29, 1), ("b", 1, 1)]
     assert [r.v for r in top_k(df, [F.desc("v"), F.asc("g")], 2).collect()] == [29, 28]
-    assert skip_k(df.where("g = 'a'"), [F.asc("v")], 27).count() == 3
-
-
-def test_broadcast_if_small_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, 100)._jdf.queryExecution().logical().toString().lower()
 
 
 def test_csv_readers(spark, scratch):
@@ -117,19 +109,6 @@ def test_store_round_trip_keeps_types_and_refreshes(spark, scratch):
     assert spark.sql("SELECT count(*) FROM t_stats").collect()[0][0] == 1
 
 
-def test_lookup_join_modes(spark):
-    from keyloom.operators import lookup_join
-
-    facts = spark.createDataFrame([(1, 10), (2, 20), (None, 30)], "code INT, v INT")
-    dim = spark.createDataFrame([(1, "one")], "code INT, label STRING")
-    left = sorted((r.v, r.label) for r in lookup_join(facts, dim, ["code"], ["code"]).collect())
-    assert left == [(10, "one"), (20, None), (30, None)]
-    inner = [r.v for r in lookup_join(facts, dim, ["code"], ["code"], how="inner").collect()]
-    assert inner == [10]
-    anti = sorted(r.v for r in lookup_join(facts, dim, ["code"], ["code"], how="left_anti").collect())
-    assert anti == [20, 30]
-
-
 def test_tail_sum_and_skip_per_group(spark):
     from keyloom.operators import skip_k_per_group, tail_sum
 
