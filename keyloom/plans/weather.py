@@ -478,14 +478,14 @@ QUALIFY row_number() OVER (PARTITION BY weather_station, year, month, day, hour
 STATION_GAP_REPORT_DUCKDB_SQL = """
 WITH hours AS (
   SELECT DISTINCT weather_station,
-         try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS at FROM readings),
+         try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS seen FROM readings),
 gaps AS (
-  SELECT weather_station, at, lead(at) OVER (PARTITION BY weather_station ORDER BY at) AS later
-  FROM hours WHERE at IS NOT NULL)
-SELECT weather_station, strftime(at + INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS first_missing,
+  SELECT weather_station, seen, lead(seen) OVER (PARTITION BY weather_station ORDER BY seen) AS later
+  FROM hours WHERE seen IS NOT NULL)
+SELECT weather_station, strftime(seen + INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS first_missing,
        strftime(later - INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS last_missing,
-       date_diff('hour', at, later) - 1 AS hours
-FROM gaps WHERE date_diff('hour', at, later) > 1
+       date_diff('hour', seen, later) - 1 AS hours
+FROM gaps WHERE date_diff('hour', seen, later) > 1
 """
 
 LOAD_WEATHER_DIMENSIONS_DUCKDB_SQL = LOADED_STATIONS_DUCKDB_SQL

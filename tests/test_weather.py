@@ -94,7 +94,9 @@ def test_truncation_toward_zero(spark):
 
 
 def test_station_range_read_filters_the_scan(spark, sf001):
-    df = weather.run_station_readings_range(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "IsNotNull(year)" in plan
-    assert "EqualTo(weather_station,010000:99999)" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = weather.run_station_readings_range(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line and "weather_station" in line)
+    assert "EqualTo(weather_station,010000:99999)" in pushed
+    assert "GreaterThanOrEqual(year,2013)" in pushed
