@@ -33,7 +33,7 @@ from keyloom.operators.staging import Staging
 
 LENGTH = 200
 LETTER = 50  # bytes per letter, and per anchor
-TASK_BYTES = 1_000_000  # of distinct stretches that one task merges, on average
+TASK_BYTES = 250_000  # of distinct stretches that one task merges, on average
 SHARDS = 4
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
