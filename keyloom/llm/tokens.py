@@ -1,9 +1,9 @@
 """Encoding whole texts with a ``tokenizers`` vocabulary file, one word at a time.
 
 A byte-pair vocabulary never merges across the boundaries of its pre-tokens, so
-a text's ids are the ids of its words in a row. :class:`TextEncoder` merges each
-distinct word once and keeps the answer, which is several times faster than
-merging every text from scratch. The merging itself is a function of one
+a text's ids are the ids of its words in a row. :class:`TextEncoder` splits and merges
+each distinct chunk between spaces once and keeps the answer, which is several times
+faster than merging every text from scratch. The merging itself is a function of one
 pre-token: the library's own model by default.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import regex
 
-# Words that a worker keeps; a full store is emptied.
+# Chunks that a worker keeps; a full store is emptied.
 CACHE_WORDS = 1_000_000
 
 # How byte-level vocabularies split a text before merging, for the regex module
@@ -29,12 +29,12 @@ FASTER = {r"[\p{L}]": r"[^\W\d_]", r"\p{L}+": r"[^\W\d_]+", r"[\p{N}]": r"\d", r
           r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)"}
 
 
-# White space to Python but not to the library.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+# White space to Python but not to the library, and the mark between chunks.
+SEPARATORS = "\x1c\x1d\x1e\x1f\0"
 
 
 class UnusualWord(ValueError):
-    """A word whose characters the two ways of splitting sort differently."""
+    """A chunk that has to be split together with its text, or by the exact pattern."""
 
 
 def tokenizer_path(name: str) -> str:
@@ -65,7 +65,7 @@ class TextEncoder(dict):
     ``merge`` maps one pre-token, in byte letters, to its ids. Vocabularies
     without a normalizer keep white space; those with one lower the case and
     drop it. A text that spells a special token gets that token's id. The
-    mapping itself holds the words learnt so far.
+    mapping itself holds the chunks learnt so far.
     """
 
     def __init__(self, path: str, merge: Callable[[str], list[int]] | None = None):
@@ -93,20 +93,32 @@ class TextEncoder(dict):
         letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
         return array("I", self.merge(letters)).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if not word.isascii() and any(unicodedata.category(c) in ("No", "Nl") for c in word):
+    def __missing__(self, chunk: str) -> bytes:
+        if not chunk.isascii() and any(unicodedata.category(c) in ("No", "Nl") for c in chunk):
             raise UnusualWord
+        if chunk[:1] == " " and not chunk[1:2].strip():  # belongs to the white space after it
+            raise UnusualWord
+        words = self.split_usual(chunk)
+        if len(words) > 1:
+            ids = b"".join([self[word] for word in words])
+            if len(self) < CACHE_WORDS // 2:  # the other half is left to single words
+                self[chunk] = ids
+            return ids
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[word] = self._merged(word)
+        ids = self[chunk] = self._merged(chunk)
         return ids
 
+    def _chunks(self, text: str) -> list[str]:
+        """``text`` cut where words always end: at white space, or before a space that is kept."""
+        return text.split() if self.lowers else text.replace(" ", "\0 ").split("\0")
+
     def _plain(self, text: str) -> bytes:
         if self.lowers:
             text = lower(text)
-        if not any(c in text for c in SEPARATORS):
+        if text and not any(c in text for c in SEPARATORS):
             try:
-                return b"".join([self[word] for word in self.split_usual(text)])
+                return b"".join(map(self.__getitem__, self._chunks(text)))
             except UnusualWord:
                 pass
         return b"".join([self.get(word) or self._merged(word) for word in self.split(text)])
