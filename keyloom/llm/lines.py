@@ -33,13 +33,15 @@ def repeated_lines(docs: DataFrame, staging: Staging, min_words: int = MIN_WORDS
         "doc_id", "line", F.xxhash64("words").alias("id"),
         F.size(F.split("words", r"\s+")).alias("n_words"))
     lines = staging.write(lines, "lines")
-    common = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    # Written first: Spark splits a hot line's rows only in a join of two plain shuffles.
+    common = staging.write(
+        lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "common")
     suffixes = lines.join(common, "id").withColumn("place", F.lit(0).cast("long"))
     length, covered = 1, None
     while True:
         suffixes = staging.write(suffixes, f"suffixes-{length}")
-        first = suffixes.where("id is not null").groupBy("id", "place").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"))
+        first = staging.write(suffixes.where("id is not null").groupBy("id", "place").agg(
+            F.min(F.struct("doc_id", "line")).alias("first")), f"first-{length}")
         copies = suffixes.join(first, ["id", "place"]).where(
             F.struct("doc_id", "line") > F.col("first"))
         copies = staging.write(copies.select("doc_id", "line", "n_words"), f"copies-{length}")

@@ -186,8 +186,11 @@ def repeated_spans(docs: DataFrame, staging: Staging) -> DataFrame:
                 names=["doc_id", "first", "last", "anchor", "content"])
 
     found = texts.mapInArrow(find, "doc_id long, first int, last int, anchor long, content long")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first: Spark splits a hot anchor's rows only in a join of two plain shuffles.
+    shared = staging.write(
+        found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     places = staging.write(found.join(shared, "anchor"), "places")
+    staging.drop("anchors")
     classes = places.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("at"))
     wanted = classes.groupBy("at.doc_id").agg(F.collect_list(
