@@ -46,6 +46,13 @@ def is_not_blank(c) -> Column:
     return ~is_blank(c)
 
 
+def spelling_key(c) -> Column:
+    """Text without white space at its ends and in lower case: equal for values that
+    differ only by case or padding."""
+    return F.lower(F.regexp_replace(
+        _col(c), r"\A" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + r"+\z", ""))
+
+
 def matches(c, pattern: str) -> Column:
     """Regex test that is false, not null, for a null value."""
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom import schemas
-from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date
+from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date, spelling_key
 from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.plans import music
 from keyloom.sources import deliveries
@@ -185,6 +185,38 @@ def migrate_table(
     return target.read(spark, target_table, schema)
 
 
+# ---------------------------------------------------------------- spelling and quarantine
+
+def country_spelling_report(performers: DataFrame, albums: DataFrame, countries: DataFrame) -> DataFrame:
+    """(source, country, listed_country, records): countries of performers and albums that
+    differ from a listed one only by case or padding.
+
+    Of several listed names that match, the shortest counts, then the first in binary
+    order. Records are counted per country before they meet the list.
+    """
+    listed = countries.where(is_not_blank("name")).groupBy(spelling_key("name").alias("key")).agg(
+        F.min(F.struct(F.length("name"), "name"))["name"].alias("listed_country"))
+    used = None
+    for source, rows in (("performer", performers), ("album", albums)):
+        counts = rows.groupBy("country").agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(source).alias("source"), "country", "records", spelling_key("country").alias("key"))
+        used = counts if used is None else used.unionByName(counts)
+    return used.join(listed, "key").where("country <> listed_country").select(
+        "source", "country", "listed_country", "records")
+
+
+def quarantine_report(delivery: DataFrame) -> DataFrame:
+    """(last_line, reason, albums): how many albums of a delivery cannot be keyed by country
+    and year, by reason. ``last_line`` names the delivery; an empty one gives no rows."""
+    latest = delivery.groupBy("title").agg(
+        F.max("line_no").alias("line_no"), F.max_by(F.struct("country", "year"), "line_no").alias("album"))
+    totals = latest.agg(
+        F.max("line_no").alias("last_line"), F.count_if(F.isnull("album.country")).alias("countries"),
+        F.count_if(F.isnull("album.year")).alias("years")).where("last_line IS NOT NULL")
+    return totals.select("last_line", F.stack(
+        F.lit(2), F.lit("null country"), "countries", F.lit("null year"), "years").alias("reason", "albums"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _store(spark, folder, store):
@@ -238,6 +270,23 @@ def run_albums_by_country(spark: SparkSession, folder: str, store: TableStore |
     return read_albums_by_country(spark, store)
 
 
+def run_country_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries that differ from a listed one only by case or padding, over the
+    deliveries in ``folder``."""
+    return country_spelling_report(
+        music.loaded_performers(spark, folder, ["country"]), music.loaded_albums(spark, folder, ["country"]),
+        deliveries.countries(spark, folder))
+
+
+def run_quarantine_report(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Report the albums delivery's quarantined albums by reason, and keep the report in
+    ``quarantine_report`` beside those of earlier deliveries."""
+    report = reliable_checkpoint(quarantine_report(deliveries.albums(spark, folder)))
+    _store(spark, folder, store).upsert(
+        spark, report, "quarantine_report", ["last_line", "reason"], schemas.QUARANTINE_REPORT)
+    return report
+
+
 def run_albums_for_country_year(spark: SparkSession, folder: str, store: TableStore | None = None,
                                 country: str = DEFAULT_COUNTRY, year: int = DEFAULT_YEAR) -> DataFrame:
     """Read one (country, year) slice of the re-keyed albums.

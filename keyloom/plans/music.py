@@ -99,6 +99,24 @@ def performers_by_style(performers: DataFrame) -> DataFrame:
     return performer_styles(performers).select("style", F.col("name").alias("performer"))
 
 
+def style_pairs(performers: DataFrame) -> DataFrame:
+    """(style_a, style_b, performers, overlap): styles that performers list together.
+
+    ``overlap`` is the share of both among the performers who list either. Pairs are
+    formed within one performer's own list and counted before they are shuffled.
+    """
+    sets = performers.select(F.array_sort(F.array_distinct(F.array_compact("styles"))).alias("styles"))
+    single = sets.select(F.explode("styles").alias("style")).groupBy("style").agg(F.count("*").alias("n"))
+    together = sets.select("styles", F.posexplode("styles").alias("place", "style_a")).select(
+        "style_a", F.explode(F.expr("slice(styles, place + 2, size(styles))")).alias("style_b")
+    ).groupBy("style_a", "style_b").agg(F.count("*").alias("performers"))
+    for side in "ab":
+        together = together.join(
+            single.select(F.col("style").alias(f"style_{side}"), F.col("n").alias(f"n_{side}")), f"style_{side}")
+    return together.select("style_a", "style_b", "performers", (
+        F.col("performers") / (F.col("n_a") + F.col("n_b") - F.col("performers"))).alias("overlap"))
+
+
 def style_distribution(performers: DataFrame) -> DataFrame:
     """(type, style, count): style listings by solo artists and groups.
 
@@ -461,6 +479,11 @@ def run_top_performers_by_albums(spark: SparkSession, folder: str) -> DataFrame:
     return top_performers_by_albums(albums_per_performer(loaded_albums(spark, folder, ["performer"])))
 
 
+def run_style_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Styles listed together and how strongly they overlap, over the deliveries in ``folder``."""
+    return style_pairs(loaded_performers(spark, folder, ["styles"]))
+
+
 def run_orphan_albums(spark: SparkSession, folder: str) -> DataFrame:
     """(title, performer) of albums whose performer is null or matches no name, over the
     deliveries in ``folder``."""

@@ -290,6 +290,24 @@ def station_gaps(readings: DataFrame) -> DataFrame:
         F.date_format(F.expr("next - INTERVAL 1 HOUR"), shape).alias("last_missing"), "hours")
 
 
+def station_yearly_rain(readings: DataFrame) -> DataFrame:
+    """(weather_station, year, total_rain, measured_hours, heaviest_24h, last_hour).
+
+    ``heaviest_24h`` is the most rain within 24 hours that end at one of the year's
+    readings, ``last_hour`` such a reading. Readings whose date or hour is not in the
+    calendar are ignored. Each window holds one station's hours.
+    """
+    at = F.expr("try_make_timestamp_ntz(year, month, day, hour, 0, 0)")
+    rain = readings.select("weather_station", "year", at.alias("at"),
+                           F.col("one_hour_precip").cast("double").alias("rain")).where("at IS NOT NULL")
+    hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', at)")
+    day = Window.partitionBy("weather_station").orderBy(hour).rangeBetween(-23, 0)
+    return rain.withColumn("day_rain", F.sum("rain").over(day)).groupBy("weather_station", "year").agg(
+        F.sum("rain").alias("total_rain"), F.count("rain").alias("measured_hours"),
+        F.max("day_rain").alias("heaviest_24h"),
+        F.date_format(F.max_by("at", "day_rain"), "yyyy-MM-dd HH:00:00").alias("last_hour"))
+
+
 def approx_monthly_temperature_quantiles(
     readings: DataFrame, stations: DataFrame, k: int = QUANTILE_SKETCH_K
 ) -> DataFrame:
@@ -429,6 +447,11 @@ def run_station_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return station_gaps(deliveries.readings(spark, folder))
 
 
+def run_station_yearly_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's yearly rain and its heaviest 24 hours, over the deliveries in ``folder``."""
+    return station_yearly_rain(loaded_readings(spark, folder, ["one_hour_precip"]))
+
+
 def run_orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
     """(weather_station, readings) for station ids missing from the station list, over the
     deliveries in ``folder``."""

@@ -43,6 +43,8 @@ STYLE_COUNTS = struct(("type", STRING), ("style", STRING), ("count", BIGINT))
 TOP_STYLES = struct(("type", STRING), ("rank", INT), ("style", STRING), ("count", BIGINT))
 DECADE_COUNTRY_COUNTS = struct(("decade", STRING), ("country", STRING), ("album_count", BIGINT))
 
+QUARANTINE_REPORT = struct(("last_line", BIGINT), ("reason", STRING), ("albums", BIGINT))
+
 # Weather.
 WEATHER_STATION = struct(
     ("id", STRING), ("name", STRING), ("country_code", STRING), ("state_code", STRING),
