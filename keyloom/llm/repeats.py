@@ -145,32 +145,52 @@ def repeated_windows(strings: list[bytes], copies: np.ndarray, shards: int = SHA
     hashes[~whole] = 0
     names, letters = np.unique(hashes, return_inverse=True)
     letters += names[0] > 0
-    after = np.where(whole, at + LETTER, at)
-    before = np.where(at - LETTER >= (stops - sizes)[string], at - LETTER, -1)
-
-    cuts = np.searchsorted(stops, np.linspace(0, n, shards + 1)[1:-1])
-    cuts = np.unique(np.concatenate([[0], stops[cuts], [n]]))
+    # A string repeats only if each of its letters does: sort no other positions.
+    common = whole & (np.bincount(letters, copies[string])[letters] > 1)
+    opens = common.copy()
+    for letter in range(LETTER, LENGTH, LETTER):
+        opens[:-letter] &= common[letter:]
+        opens[-letter:] = False
+    used = np.zeros(n, bool)
+    for letter in range(0, LENGTH + 1, LETTER):
+        used[np.flatnonzero(opens) + letter] = True
+    at = np.flatnonzero(used)
+    if not len(at):
+        return at, at
+    place = used.cumsum() - 1
+    follows = common[at]
+    follows[follows] = used[at[follows] + LETTER]
+    letters = np.where(follows, letters[at], 0)
+    after = np.arange(len(at))
+    after[follows] = place[at[follows] + LETTER]
+    before = np.full(len(at), -1)
+    before[after[follows]] = np.flatnonzero(follows)
+    string, opens = string[at], opens[at]
+
+    cuts = np.linspace(0, len(at), shards, endpoint=False).astype(np.int64)
+    cuts = np.unique([*np.searchsorted(string, string[cuts]), len(at)])
     # The interleaving starts with one shard after the other, all in one interval.
     merged = np.concatenate([
         transform(letters[a:b], after[a:b] - a, n + 1) + a
         for a, b in zip(cuts[:-1], cuts[1:])])
-    interval = np.zeros(n, np.int64)
+    interval = np.zeros(len(at), np.int64)
     ended = merged[letters[merged] == 0]
+    bits = len(at).bit_length()
     for _ in range(LENGTH // LETTER):
-        previous = before[merged]
-        moved, carried = previous[previous >= 0], interval[previous >= 0]
+        moved = before[merged]
+        carried, moved = interval[moved >= 0], moved[moved >= 0]
         # A stable sort by letter: the place so far decides between equal letters.
-        order = np.sort(letters[moved] * n + np.arange(len(moved))) % n
+        keys = np.sort(letters[moved] << bits | np.arange(len(moved)))
+        order, named = keys & ((1 << bits) - 1), keys >> bits
         moved, carried = moved[order], carried[order]
         changes = np.ones(len(moved), bool)
-        changes[1:] = (letters[moved[1:]] != letters[moved[:-1]]) | (carried[1:] != carried[:-1])
+        changes[1:] = (named[1:] != named[:-1]) | (carried[1:] != carried[:-1])
         # Positions without a whole letter come first, each in an interval of its own.
         merged = np.concatenate([ended, moved])
         interval = np.concatenate([np.arange(len(ended)), len(ended) - 1 + changes.cumsum()])
     counts = np.bincount(interval, copies[string[merged]])
-    full = merged + LENGTH < stops[string[merged]]
-    starts = np.sort(merged[full & (counts[interval] > 1)])
-    return string[starts], starts - (stops - sizes)[string[starts]]
+    starts = np.sort(merged[opens[merged] & (counts[interval] > 1)])
+    return string[starts], at[starts] - (stops - sizes)[string[starts]]
 
 
 def repeated_spans(docs: DataFrame, staging: Staging) -> DataFrame:
