@@ -44,3 +44,19 @@ def test_word_order_of_the_corpus_scores_higher(documents):
         assert score(text)[1] > score(" ".join(words))[1]
         assert abs(rows[i].log_likelihood - score(text)[1]) < 1e-6 and rows[i].n_words == 12
     assert (rows[300].n_words, rows[300].log_likelihood, rows[300].mean_log_likelihood) == (0, 0.0, None)
+
+
+def test_rare_words_are_predicted_from_their_neighbours(spark, documents, tmp_path):
+    frequent = " ".join(f"the{i}" for i in range(120))
+    texts = [frequent] * 20 + ["the1 oldest castlezz stands", "the2 fresh pretzelzz tastes"] * 10
+    docs = documents(texts)
+    model = pseudo_likelihood.train(docs)
+    score = model.scorer()
+    # Both words are as frequent and end alike: only their neighbours tell them apart.
+    assert score("the1 oldest castlezz stands")[1] > score("the1 oldest pretzelzz stands")[1]
+    assert score("the2 fresh pretzelzz tastes")[1] > score("the2 fresh castlezz tastes")[1]
+    for row in pseudo_likelihood.score(docs, model).collect():
+        assert abs(row.log_likelihood - score(texts[row.doc_id])[1]) < 1e-6
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in pseudo_likelihood.run_pseudo_likelihood(spark, str(tmp_path)).collect():
+        assert abs(row.log_likelihood - score(texts[row.doc_id])[1]) < 1e-6
