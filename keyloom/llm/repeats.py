@@ -14,6 +14,9 @@ somewhere else in the corpus. Three steps find these strings:
    suffix to where the letter before it belongs, so suffixes are never sorted
    anew. After four passes, neighbours with a common prefix of 200 bytes form
    intervals, and an interval of more than one suffix is a repeated string.
+   An anchor with more distinct stretches than a task can hold, such as one in a
+   passage with many different surroundings, is not merged: its windows are
+   counted by their hashes, spread over all tasks.
 3. *Cutting.* The repeated windows of each stretch go back to all documents that
    hold it.
 """
@@ -34,6 +37,7 @@ from keyloom.operators.staging import Staging
 LENGTH = 200
 LETTER = 50  # bytes per letter, and per anchor
 TASK_BYTES = 250_000  # of distinct stretches that one task merges, on average
+ANCHOR_BYTES = 1_000_000  # of one anchor's distinct stretches; with more, its windows are counted
 SHARDS = 4
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -193,7 +197,41 @@ def repeated_windows(strings: list[bytes], copies: np.ndarray, shards: int = SHA
     return string[starts], at[starts] - (stops - sizes)[string[starts]]
 
 
-def repeated_spans(docs: DataFrame, staging: Staging) -> DataFrame:
+def counted_repeats(strings: DataFrame) -> DataFrame:
+    """``anchor``, ``content``, ``start`` and ``end`` of what repeats in ``strings``, by counting windows.
+
+    Windows that occur once are listed with their string; all others repeat.
+    """
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = batch.column("bytes").to_pylist()
+            sizes = np.array([len(t) for t in texts], dtype=np.int64)
+            starts = sizes.cumsum() - sizes
+            counts = sizes - LENGTH + 1
+            of = np.repeat(np.arange(len(texts)), counts)
+            at = np.arange(len(of)) - (counts.cumsum() - counts)[of]
+            hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8)).all(LENGTH)[starts[of] + at]
+            rows = pa.array(of)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), *(batch.column(c).take(rows) for c in ("anchor", "content", "copies")),
+                 pa.array(at.astype(np.int32))], names=["window", "anchor", "content", "copies", "at"])
+
+    lone = strings.mapInArrow(
+        list_windows, "window long, anchor long, content long, copies long, at int").groupBy("window").agg(
+        F.sum("copies").alias("n"), F.min("anchor").alias("anchor"), F.min("content").alias("content"),
+        F.min("at").alias("at")).where("n = 1").groupBy("anchor", "content").agg(F.sort_array(F.collect_list("at")).alias("lone"))
+    # Between two lone windows, and before the first and after the last, all windows repeat.
+    last = F.length("bytes") - LENGTH
+    lone_at = F.coalesce("lone", F.array().cast("array<int>"))
+    runs = F.arrays_zip(F.concat(F.array(F.lit(-1)), lone_at).alias("before"),
+                        F.concat(lone_at, F.array(last + 1)).alias("after"))
+    return strings.join(lone, ["anchor", "content"], "left").select(
+        "anchor", "content", F.inline(F.filter(runs, lambda r: r["after"] - r["before"] > 1))).select(
+        "anchor", "content", (F.col("before") + 1).alias("start"), (F.col("after") - 1 + LENGTH).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, staging: Staging, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """``doc_id`` and its ``spans``: (first byte, end) of repeated strings, unordered, overlapping."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
 
@@ -228,8 +266,16 @@ def repeated_spans(docs: DataFrame, staging: Staging) -> DataFrame:
     strings = staging.write(
         texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
             cut, "anchor long, content long, copies long, bytes binary"), "strings")
-    total = strings.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    sizes = staging.write(strings.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")), "sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     tasks = 1 + total // TASK_BYTES
+    large = sizes.where(F.col("size") > anchor_bytes).select("anchor")
+    counted = None
+    if not large.isEmpty():
+        counted = staging.write(counted_repeats(strings.join(large, "anchor", "left_semi")), "counted")
+        merged = strings.join(large, "anchor", "left_anti")
+    else:
+        merged = strings
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         of, starts = repeated_windows(group["bytes"].to_list(), group["copies"].to_numpy())
@@ -241,24 +287,28 @@ def repeated_spans(docs: DataFrame, staging: Staging) -> DataFrame:
             "start": starts[first], "end": starts[last] + LENGTH})
 
     repeats = staging.write(
-        strings.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInPandas(
+        merged.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInPandas(
             merge, "anchor long, content long, start int, end int"), "repeats")
     staging.drop("strings")
+    staging.drop("sizes")
+    if counted is not None:
+        repeats = repeats.union(counted)
     return places.join(repeats, ["anchor", "content"]).groupBy("doc_id").agg(
         F.collect_list(F.struct((F.col("first") + F.col("start")).alias("start"),
                                 (F.col("first") + F.col("end")).alias("end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """``docs`` with every repeated 200-byte string cut out of its texts.
 
     Texts are taken as UTF-8 bytes, null ones as empty. Adds ``n_bytes``, ``removed`` (the
     maximal removed runs as start and end, in order) and ``kept``, the remaining bytes;
     columns of ``docs`` with these names are replaced. Strings are judged on
     the input, so all copies go, the first one too. ``doc_id`` must be unique.
+    Stretches of an anchor with more than ``anchor_bytes`` are counted, not merged.
     """
     staging = Staging(docs.sparkSession)
-    spans = repeated_spans(docs, staging)
+    spans = repeated_spans(docs, staging, anchor_bytes)
     docs = docs.drop("n_bytes", "removed", "kept", "spans")
     rest = [c for c in docs.columns if c != "text"]
 

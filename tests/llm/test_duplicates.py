@@ -73,6 +73,9 @@ def test_repeated_passages_equal_brute_force(documents):
         parts = [random.choice(passages)[random.randint(0, 90):] for _ in range(random.randint(0, 3))]
         texts.append("".join(p + "".join(random.choices("xyz", k=random.randint(0, 250))) for p in parts))
     got = {r.doc_id: r for r in repeats.remove_repeats(documents(texts)).collect()}
+    # With so low a bound, the larger anchors are counted and the others merged.
+    counted = repeats.remove_repeats(documents(texts), anchor_bytes=1000).collect()
+    assert {r.doc_id: r for r in counted} == got
     data = [(t or "").encode() for t in texts]
     size = repeats.LENGTH
     counts = Counter(t[i:i + size] for t in data for i in range(len(t) - size + 1))
