@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.components import connected_components
@@ -151,38 +151,60 @@ def similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFra
 
 
 def similar_in_blocks(strays: DataFrame, members: DataFrame, sets: DataFrame,
-                      min_similarity: float) -> DataFrame:
-    """Similar pairs (a, b) of the ``strays`` and the ``members`` of their buckets.
+                      min_similarity: float, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Similar pairs (a, b) that connect the ``strays`` with the ``members`` of their buckets.
 
-    Members of a bucket are dealt over blocks of bounded size, and its strays visit
-    every block. Only similar pairs leave the tasks.
+    Members and strays of a bucket are each dealt over blocks of at most about
+    ``block_texts``, and a task compares one block of either. Of the similar pairs, only those
+    leave the task that connect texts of different components (``part``, ``stray_part``)
+    and are not connected by the pairs before: no more than a task has texts.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    held = members.select("bucket", "doc", block.alias("block")).join(sets, "doc")
-    asking = strays.select("bucket", F.col("stray").alias("doc"),
-                           F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")).join(sets, "doc").select(
-        F.col("bucket").alias("asked_bucket"), F.col("block").alias("asked_block"),
+    def dealt(doc: str, size: str) -> tuple[Column, Column]:
+        """The block of a text, and the numbers of all blocks."""
+        blocks = F.ceil(F.col(size) / block_texts).cast("int")
+        return F.pmod(F.xxhash64(doc), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    counts = strays.groupBy("bucket").agg(F.count("*").alias("n_strays"))
+    held = members.join(counts, "bucket").select(
+        "bucket", "doc", "part", dealt("doc", "size")[0].alias("block"),
+        dealt("doc", "n_strays")[1].alias("stray_block")).join(sets, "doc")
+    asking = strays.join(counts, "bucket").select(
+        F.col("bucket").alias("asked_bucket"), F.col("stray").alias("doc"), "stray_part",
+        dealt("stray", "size")[1].alias("asked_block"),
+        dealt("stray", "n_strays")[0].alias("asking_block")).join(sets, "doc").select(
+        "asked_bucket", "asked_block", "asking_block", "stray_part",
         F.col("doc").alias("asking"), F.col("shingles").alias("own"))
 
     def compare(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
+        leader: dict[int, int] = {}
+
+        def part_of(part: int) -> int:
+            while (above := leader.get(part, part)) != part:
+                leader[part] = part = leader.get(above, above)
+            return part
+
         if len(held) and len(asking):
+            parts = held["part"].to_numpy()
             docs = held["doc"].to_numpy()
             sizes = held["shingles"].map(len).to_numpy() // 8
             names, place = np.unique(
                 np.frombuffer(b"".join(held["shingles"]), np.uint64), return_inverse=True)
             starts = np.concatenate([[0], sizes.cumsum()[:-1]])
-            for doc, shingles in zip(asking["asking"], asking["own"]):
+            for doc, part, shingles in zip(asking["asking"], asking["stray_part"], asking["own"]):
                 own = np.frombuffer(shingles, np.uint64)
                 present = np.isin(names, own, assume_unique=True)
                 shared = np.add.reduceat(present[place], starts, dtype=np.int64)
-                close = (shared >= min_similarity * (sizes + len(own) - shared)) & (docs != doc)
-                found += [(min(doc, d), max(doc, d)) for d in docs[close].tolist()]
+                close = (shared >= min_similarity * (sizes + len(own) - shared)) & (parts != part)
+                for other, other_part in zip(docs[close].tolist(), parts[close].tolist()):
+                    one, two = part_of(part), part_of(other_part)
+                    if one != two:
+                        leader[two] = one
+                        found.append((min(doc, other), max(doc, other)))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return held.groupBy("bucket", "block").cogroup(
-        asking.groupBy("asked_bucket", "asked_block")).applyInPandas(
+    return held.groupBy("bucket", "block", "stray_block").cogroup(
+        asking.groupBy("asked_bucket", "asked_block", "asking_block")).applyInPandas(
         compare, "a long, b long").distinct()
 
 

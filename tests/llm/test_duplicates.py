@@ -58,6 +58,19 @@ def test_near_duplicates_equal_brute_force(documents):
     assert minhash.near_duplicates(documents([])).count() == 0
 
 
+def test_large_buckets_are_compared_in_bounded_blocks(spark):
+    # 60 texts in one bucket, ten of each kind; texts of a kind share 18 of their 19 shingles.
+    sets = [(i, np.array([*range(i % 6 * 100, i % 6 * 100 + 18), 1000 + i], np.uint64).tobytes()) for i in range(60)]
+    members = spark.createDataFrame([(7, 60, i, i) for i in range(60)], "bucket long, size long, doc long, part long")
+    strays = members.where("doc > 0").selectExpr("bucket", "size", "doc stray", "part stray_part")
+    found = minhash.similar_in_blocks(
+        strays, members, spark.createDataFrame(sets, "doc long, shingles binary"), 0.8, block_texts=20)
+    links = [(r.a, r.b) for r in found.collect()]
+    assert smallest_reachable(60, links) == [i % 6 for i in range(60)]
+    # Nine tasks, none of which returns more links than connect its texts; all similar pairs are 270.
+    assert len(links) < 270
+
+
 def test_registers_agree_as_often_as_the_texts_are_similar():
     shingles = minhash.mix(np.arange(300, dtype=np.uint64))
     one = np.ones(200, np.int64)
