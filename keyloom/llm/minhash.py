@@ -215,13 +215,14 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     have a Jaccard similarity of at least ``min_similarity`` are linked; a group
     is what links connect, named by its smallest doc_id, which alone is kept.
     Texts with equal shingles are one class and are compared once. Texts
-    without words, null ones too, form a group.
+    without words, null ones too, form a group. A row without a doc_id joins the
+    group of rows with the same shingles, and is kept if none of them has a doc_id.
     """
     staging = Staging(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = staging.write(sketch(texts), "sketches")
     classes = staging.write(sketches.groupBy("shingle_set").agg(
-        F.min(F.struct("doc_id", "bands")).alias("first")).select(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "bands"))).alias("first")).select(
         "shingle_set", F.col("first.doc_id").alias("doc"), F.col("first.bands").alias("bands")), "classes")
     entries = classes.select("doc", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
         "shingle_set", F.coalesce("component", "doc").alias("group_id"))
     return sketches.join(named, "shingle_set").select(
-        "doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+        "doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

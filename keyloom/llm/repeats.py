@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.minhash import mix
@@ -231,9 +231,14 @@ def counted_repeats(strings: DataFrame) -> DataFrame:
         "anchor", "content", (F.col("before") + 1).alias("start"), (F.col("after") - 1 + LENGTH).alias("end"))
 
 
+def row_key() -> Column:
+    """The row's doc_id or, without one, a hash of its text: equal texts have equal repeats."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), F.col("text").cast("string")))
+
+
 def repeated_spans(docs: DataFrame, staging: Staging, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
-    """``doc_id`` and its ``spans``: (first byte, end) of repeated strings, unordered, overlapping."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
+    """Each ``row_key`` as ``doc_id`` and its ``spans``: (first byte, end) of repeated strings, unordered, overlapping."""
+    texts = docs.select(row_key().alias("doc_id"), F.col("text").cast("string").cast("binary"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -304,7 +309,7 @@ def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFra
     Texts are taken as UTF-8 bytes, null ones as empty. Adds ``n_bytes``, ``removed`` (the
     maximal removed runs as start and end, in order) and ``kept``, the remaining bytes;
     columns of ``docs`` with these names are replaced. Strings are judged on
-    the input, so all copies go, the first one too. ``doc_id`` must be unique.
+    the input, so all copies go, the first one too. ``doc_id`` must be unique where it is not null.
     Stretches of an anchor with more than ``anchor_bytes`` are counted, not merged.
     """
     staging = Staging(docs.sparkSession)
@@ -332,8 +337,8 @@ def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFra
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 pa.array(kept, pa.binary())], names=[*rest, "n_bytes", "removed", "kept"])
 
-    joined = docs.withColumn("bytes", F.col("text").cast("string").cast("binary")).drop("text").join(
-        spans, "doc_id", "left")
+    joined = docs.withColumn("bytes", F.col("text").cast("string").cast("binary")).join(
+        spans.withColumnRenamed("doc_id", "spans_of"), row_key() == F.col("spans_of"), "left").drop("text", "spans_of")
     schema = docs.drop("text").withColumns({
         "n_bytes": F.lit(0).cast("long"),
         "removed": F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"))),

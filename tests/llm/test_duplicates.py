@@ -100,3 +100,14 @@ def test_repeated_passages_equal_brute_force(documents):
         assert bytes(got[i].kept) == np.frombuffer(text, np.uint8)[~gone].tobytes()
         assert got[i].n_bytes == len(text)
     assert repeats.remove_repeats(documents([])).count() == 0
+
+
+def test_rows_without_an_id_hide_no_copies(spark):
+    random.seed(4)
+    text = " ".join(str(random.random()) for _ in range(30))
+    docs = spark.createDataFrame([(None, text), (5, text), (6, text), (None, "alone here")], "doc_id long, text string")
+    cut = {(r.doc_id, r.text_is): bytes(r.kept) for r in repeats.remove_repeats(
+        docs.selectExpr("doc_id", "text", "left(text, 5) text_is")).collect()}
+    assert cut == {(None, text[:5]): b"", (5, text[:5]): b"", (6, text[:5]): b"", (None, "alone"): b"alone here"}
+    groups = [(r.doc_id, r.group_id, r.kept) for r in minhash.near_duplicates(docs).collect()]
+    assert sorted(groups, key=str) == [(5, 5, True), (6, 5, False), (None, 5, False), (None, None, True)]
