@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import read_table
@@ -102,16 +102,22 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     return params[:n_features], params[n_features] + np.concatenate([[0.0], gaps.cumsum()])
 
 
+def training_rows(labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """doc_id and toxic of ``rows_per_label`` rows of either label, at most."""
+    usable = labels.where("doc_id is not null").select("doc_id", "toxic").distinct()
+    # A sorted limit keeps only that many rows of each task before they meet.
+    clean, toxic = (usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
+                    for label in (0, 1))
+    return clean.union(toxic)
+
+
 def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> SeverityModel:
     """Fit a model on at most ``rows_per_label`` toxic and as many clean texts.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are ignored). Without
     texts of both kinds the model finds nothing toxic.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= rows_per_label).drop("place"))
+    chosen = training_rows(labels, rows_per_label)
     # At most 2 * rows_per_label pairs of numbers.
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
 

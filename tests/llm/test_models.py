@@ -25,6 +25,14 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert severity("grumblefoo " * 9) > severity("grumblefoo") > severity("bala")
 
 
+def test_training_rows_are_cut_before_they_meet(spark):
+    labels = spark.range(3000).selectExpr("id doc_id", "cast(id % 3 as int) toxic")
+    chosen = toxicity.training_rows(labels, 600)
+    assert {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()} == {0: 600, 1: 600}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark, documents):
     docs = documents(["some text", None])
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
