@@ -6,7 +6,8 @@ law. A query visits the tree's leaves by projected distance and measures the
 true distance of what they hold. It stops when a point as near as its k-th best
 would, by that law, almost surely have turned up already.
 
-Rows are indexed in blocks of bounded size, and every query visits every block.
+Rows are indexed in blocks of bounded size, and every query visits every block. The
+queries, too, are dealt over blocks of bounded size.
 """
 
 import heapq
@@ -103,11 +104,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     """
     rows = vectors.where(usable("embedding")).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    blocks = max(1, math.ceil(rows.count() / block_rows))
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     asked = queries.where(usable("embedding")).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+
+    def dealt(df: DataFrame, blocks: int, own: str, other_blocks: int, other: str) -> DataFrame:
+        """``df`` with each row's own block, once for every block of the other side."""
+        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+
+    blocks, query_blocks = (max(1, math.ceil(df.count() / block_rows)) for df in (rows, asked))
+    placed = dealt(rows, blocks, "block", query_blocks, "query_block")
+    asked = dealt(asked, query_blocks, "query_block", blocks, "block")
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -117,7 +124,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
                 found += [(query_id, i, d) for d, i in tree.search(np.asarray(vector), query_id, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    found = placed.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(
+    found = placed.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(

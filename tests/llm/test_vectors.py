@@ -48,3 +48,11 @@ def test_neighbours_reach_brute_force(vectors):
         total += 5
     assert hits >= 0.95 * total
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_no_task_holds_all_queries(vectors):
+    found = neighbours.nearest_neighbours(vectors, vectors, k=3, block_rows=30)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "query_block" in plan
+    # Each of the 86 usable queries has its three neighbours once, whatever block it is in.
+    assert found.count() == 3 * 86
