@@ -19,6 +19,8 @@ import regex
 
 # Chunks that a worker keeps; a full store is emptied.
 CACHE_WORDS = 1_000_000
+# Bytes that a worker takes on at once, if they are more than one row.
+BATCH_BYTES = 4 << 20
 
 # How byte-level vocabularies split a text before merging, for the regex module
 # and, with the same result on usual words, for re.
@@ -145,8 +147,16 @@ def encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, to bound what a worker holds at once."""
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500,
+                  size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` and ``size`` bytes, to bound what a worker
+    holds at once. A row that is larger by itself comes alone."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)][::-1]
+        while parts:
+            part = parts.pop()
+            if part.num_rows > 1 and part.nbytes > size:
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
