@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from keyloom.plans import labor, maintenance, messages, music, search, weather
+from keyloom.plans import corrections, labor, maintenance, messages, music, search, search_index, weather
 from keyloom.streaming import keywords
 
-MODULES = (music, maintenance, labor, weather, search, messages, keywords)
+MODULES = (music, maintenance, corrections, labor, weather, search, search_index, messages, keywords)
 
 
 def jobs() -> dict:

@@ -13,6 +13,7 @@ from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_par
 from keyloom.operators.checkpoint import reliable_checkpoint
 from keyloom.plans import music
 from keyloom.sources import deliveries
+from keyloom.sources.parts import PartedTable, when_changed
 from keyloom.sources.store import Layout, TableStore
 
 UNKNOWN = "Unknown"
@@ -187,15 +188,20 @@ def migrate_table(
 
 # ---------------------------------------------------------------- spelling and quarantine
 
+def listed_countries(countries: DataFrame) -> DataFrame:
+    """``key`` and ``listed_country``: the spelling that counts among listed names that differ only
+    by case or padding. It is the shortest, then the first in binary order."""
+    return countries.where(is_not_blank("name")).groupBy(spelling_key("name").alias("key")).agg(
+        F.min(F.struct(F.length("name"), "name"))["name"].alias("listed_country"))
+
+
 def country_spelling_report(performers: DataFrame, albums: DataFrame, countries: DataFrame) -> DataFrame:
     """(source, country, listed_country, records): countries of performers and albums that
     differ from a listed one only by case or padding.
 
-    Of several listed names that match, the shortest counts, then the first in binary
-    order. Records are counted per country before they meet the list.
+    Records are counted per country before they meet the list.
     """
-    listed = countries.where(is_not_blank("name")).groupBy(spelling_key("name").alias("key")).agg(
-        F.min(F.struct(F.length("name"), "name"))["name"].alias("listed_country"))
+    listed = listed_countries(countries)
     used = None
     for source, rows in (("performer", performers), ("album", albums)):
         counts = rows.groupBy("country").agg(F.count(F.lit(1)).alias("records")).select(
@@ -223,12 +229,19 @@ def _store(spark, folder, store):
     return store or TableStore.for_folder(spark, folder)
 
 
+def cleaned_performers_table(store: TableStore) -> PartedTable:
+    return PartedTable(store, "performers_cleaned", schemas.PERFORMERS, ("name",))
+
+
 def run_clean_performers(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Clean the loaded performers and write ``performers_cleaned``, the only table
-    that this job writes."""
+    """Clean the stored copy of the performers: only country, born and died of the names
+    concerned are patched. The copy, ``performers_cleaned``, is filled once per delivery."""
     store = _store(spark, folder, store)
-    store.overwrite(clean_performers(music.loaded_performers(spark, folder)), "performers_cleaned")
-    return store.read(spark, "performers_cleaned", schemas.PERFORMERS)
+    table = cleaned_performers_table(store)
+    when_changed(spark, store, "performers_cleaned_state", deliveries.fingerprint(spark, folder, "performers"),
+                 lambda: table.fill(music.loaded_performers(spark, folder)))
+    table.patch(spark, cleaning_patch(table.read(spark)), CLEANED_COLUMNS)
+    return table.read(spark)
 
 
 def run_cleaning_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,12 +36,17 @@ def read_delivery(
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def fingerprint(spark: SparkSession, folder: str, name: str) -> str:
-    """A short text that changes when the files of delivery ``name`` do."""
-    files = spark.read.parquet(delivery_path(folder, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    key = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
-    return str(files.agg(F.sum(key)).first()[0]).replace("-", "m")
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes when the files of the deliveries ``names`` do.
+
+    Only the files' names, sizes and times are read, one row per file.
+    """
+    total = 0
+    for name in names:
+        files = spark.read.format("binaryFile").load(delivery_path(folder, name))
+        key = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        total = total * 31 + int(files.agg(F.sum(key)).first()[0] or 0)
+    return f"{total % 2**64:016x}"
 
 
 def performers(spark: SparkSession, folder: str) -> DataFrame:
