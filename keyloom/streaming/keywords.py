@@ -2,22 +2,18 @@
 
 Messages arrive as files in a folder and are read with Structured Streaming
 (declared schema, micro-batches on a processing-time trigger). Each
-micro-batch's (keyword, interval) counts are written to the counter table as
-their own ``batch_id=<n>`` directory, overwriting that directory if the
-batch is replayed after a failure; the table's totals are the sum over all
-batch directories. Replays therefore never double count, and a restart from
-the checkpoint continues with the next batch id. A fresh start (no committed
-batch in the checkpoint) empties the table first.
+micro-batch's (keyword, interval) counts are written to the counter table
+(:mod:`keyloom.streaming.counters`) under their batch id, so a replay never
+counts twice, and a restart from the checkpoint continues with the next batch
+id. A fresh start (no committed batch in the checkpoint) empties the table first.
 """
 
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -26,11 +22,14 @@ from keyloom.functions.labels import utc_seconds_label
 from keyloom.plans import messages as jobs
 from keyloom.sources.deliveries import delivery_path
 from keyloom.sources.store import TableStore
+from keyloom.streaming.counters import (
+    BASE_SCHEMA, batch_path, counter_totals, empty_counters, fold_counters, last_committed_batch, stored_counters)
 
-COUNTER_SCHEMA = T.StructType(
-    list(schemas.KEYWORD_COUNTS.fields) + [T.StructField("batch_id", T.LongType(), True)]
-)
 TRIGGER_SECONDS = 5
+# Ids seen are kept on the executors' disks, with the checkpoint as their safe copy: memory
+# does not limit how many there can be.
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -59,34 +58,12 @@ def delivery_stream(spark: SparkSession, folder: str, name: str = "messages",
     return read_message_stream(spark, path, f"*.{fmt}", max_files_per_trigger, fmt)
 
 
-def has_committed_batches(spark: SparkSession, checkpoint: str) -> bool:
-    """True when the checkpoint at ``checkpoint`` has committed at least one batch."""
-    try:
-        return spark.read.text(f"{checkpoint.rstrip('/')}/commits").limit(1).count() > 0
-    except AnalysisException:
-        return False
-
-
-def empty_counter_table(spark: SparkSession, table_path: str) -> None:
-    """Empty the counter table (its batch directories) and keep it readable."""
-    spark.createDataFrame([], schemas.KEYWORD_COUNTS).write.mode("overwrite").parquet(table_path)
-
-
-def counter_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """(keyword, interval, count): the counter table's totals over all batches
-    (pairs whose increments cancel out are left out)."""
-    stored = spark.read.schema(COUNTER_SCHEMA).parquet(table_path)
-    totals = stored.groupBy("keyword", "interval").agg(F.sum("count").cast("long").alias("count"))
-    return totals.where(F.col("count") > 0)
-
-
 def batch_counter_sink(table_path: str, counts: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``counts(batch)`` as batch ``batch_id``'s increments."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         increments = counts(batch).select("keyword", "interval", "count")
-        (increments.write.mode("overwrite")
-         .parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}"))
+        increments.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
 
     return write
 
@@ -99,7 +76,13 @@ def _start(stream: DataFrame, sink, checkpoint: str, trigger_seconds: int, avail
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_PROVIDER_CONF)
+    conf.set(STATE_PROVIDER_CONF, DISK_STATE_PROVIDER)
+    try:
+        return writer.start()  # the query keeps the settings it was started with
+    finally:
+        conf.set(STATE_PROVIDER_CONF, before)
 
 
 KEPT_COPY_STATE = "received_us BIGINT, text STRING"
@@ -164,8 +147,8 @@ def start_keyword_counter(
     an earlier one arrives; it keeps per-id state in Python, so it costs more
     per message. Only ``received_at`` windows apply to ``"earliest"``.
     """
-    if not has_committed_batches(spark, checkpoint):
-        empty_counter_table(spark, table_path)
+    if last_committed_batch(spark, checkpoint) is None:
+        empty_counters(spark, table_path)
     if dedup_ids == "earliest":
         changes = earliest_copy_changes(stream)
 
@@ -201,8 +184,8 @@ def start_watermarked_counter(
     so a message is dropped once its window closed at least one batch before
     it arrives.
     """
-    if not has_committed_batches(spark, checkpoint):
-        empty_counter_table(spark, table_path)
+    if last_committed_batch(spark, checkpoint) is None:
+        empty_counters(spark, table_path)
     # The watermark follows every message's creation time, keywords or not.
     timed = stream.withWatermark("created_at", f"{delay_seconds} seconds")
     occ = jobs.keyword_occurrences(timed, "created_at")
@@ -221,17 +204,66 @@ def start_watermarked_counter(
 
 # ---------------------------------------------------------------- runners
 
+def _count_delivery(spark: SparkSession, folder: str, store: TableStore | None, name: str,
+                    **how) -> tuple[str, str]:
+    """Run the stream over the message files of ``folder`` in 5-second micro-batches until none
+    is left; the paths of its counter table ``name`` and of the checkpoint beside it.
+
+    A rerun resumes from the checkpoint instead of counting anew.
+    """
+    store = store or TableStore.for_folder(spark, folder)
+    table, checkpoint = store.path(name), store.path(f"_checkpoints/{name}")
+    query = start_keyword_counter(spark, delivery_stream(spark, folder), table, checkpoint, **how)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return table, checkpoint
+
+
 def run_stream_keyword_counts(spark: SparkSession, folder: str,
                               store: TableStore | None = None) -> DataFrame:
-    """Run the keyword stream over the message files of ``folder`` until it has
-    processed every file present, then return the counter table's totals.
+    """Stream the messages of ``folder`` into the counter table ``keyword_counts``; its totals."""
+    table, _ = _count_delivery(spark, folder, store, "keyword_counts")
+    return counter_totals(spark, table)
+
 
-    The counter table is ``keyword_counts`` in the folder's store; the
-    checkpoint sits beside it, so a rerun resumes instead of recounting.
+def run_stream_keyword_counts_dedup(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Stream the messages of ``folder``, counting each message id once: its earliest copy.
+
+    Ids seen are remembered across micro-batches and restarts.
     """
-    store = store or TableStore.for_folder(spark, folder)
-    table, checkpoint = store.path("keyword_counts"), store.path("_checkpoints/keyword_counts")
-    query = start_keyword_counter(spark, delivery_stream(spark, folder), table, checkpoint,
-                                  available_now=True)
-    query.awaitTermination()
+    table, _ = _count_delivery(spark, folder, store, "keyword_counts_dedup", dedup_ids="earliest")
+    return counter_totals(spark, table)
+
+
+def run_stream_keyword_counts_event_time(spark: SparkSession, folder: str,
+                                         store: TableStore | None = None) -> DataFrame:
+    """Stream the messages of ``folder`` into counters by the time they were written.
+
+    A late message adds to the stored total of its earlier window.
+    """
+    table, _ = _count_delivery(spark, folder, store, "keyword_counts_event_time", time_col="created_at")
     return counter_totals(spark, table)
+
+
+def run_roll_up_keyword_counters(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Stream the messages of ``folder``, then fold counters older than a day into hourly ones.
+
+    Returns the stored counters: (keyword, interval, seconds, count).
+    """
+    table, checkpoint = _count_delivery(spark, folder, store, "keyword_counts_folded")
+    fold_counters(spark, table, checkpoint)
+    return stored_counters(spark, table).select(*BASE_SCHEMA.names)
+
+
+# ---------------------------------------------------------------- expected-result SQL
+
+ROLL_UP_KEYWORD_COUNTERS_DUCKDB_SQL = f"""
+WITH c AS (SELECT keyword, interval, count, CAST(interval AS TIMESTAMP) AS t
+           FROM ({jobs.STREAM_KEYWORD_COUNTS_DUCKDB_SQL})),
+h AS (SELECT *, date_trunc('hour', t + INTERVAL 3599 SECOND) AS e, max(t) OVER () - INTERVAL 24 HOUR AS kept FROM c)
+SELECT keyword, CASE WHEN e <= kept THEN strftime(e, '%Y-%m-%d %H:%M:%S') ELSE interval END AS interval,
+       CAST(CASE WHEN e <= kept THEN 3600 ELSE 5 END AS INTEGER) AS seconds, CAST(sum(count) AS BIGINT) AS count
+FROM h GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ import pytest
 from keyloom import schemas
 from keyloom.plans import messages
 from keyloom.sources.store import TableStore
+from keyloom.streaming import counters
 from keyloom.streaming import keywords as stream
 from tests.conftest import assert_matches_sql, data_dir, duck
 
@@ -114,9 +115,9 @@ def test_stream_equals_batch_across_batches_and_restart(spark, scratch, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert want.count() > 0
     # a replayed batch overwrites its own increments
-    batch0 = spark.read.schema(stream.COUNTER_SCHEMA).parquet(table).where("batch_id = 0")
+    batch0 = spark.read.schema(counters.COUNTER_SCHEMA).parquet(table).where("batch_id = 0")
     replay = stream.batch_counter_sink(table, lambda b: b)
-    rows = batch0.drop("batch_id").collect()
+    rows = batch0.select("keyword", "interval", "count").collect()
     replay(spark.createDataFrame(rows, schemas.KEYWORD_COUNTS), 0)
     again = stream.counter_totals(spark, table)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
@@ -290,5 +291,5 @@ def test_earliest_copy_stream_is_exact_in_any_arrival_order(spark, scratch, odd)
     got = stream.counter_totals(spark, table)
     want = messages.keyword_counts_dedup(messages.deliveries.messages(spark, odd))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    retracted = spark.read.schema(stream.COUNTER_SCHEMA).parquet(table).where("count < 0").count()
+    retracted = spark.read.schema(counters.COUNTER_SCHEMA).parquet(table).where("count < 0").count()
     assert retracted > 0
