@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from keyloom import schemas
 from keyloom.functions.text import date_shape, fill_blank, is_not_blank, pad_partial_date, spelling_key
 from keyloom.operators.checkpoint import reliable_checkpoint
+from keyloom.operators.staging import Staging
 from keyloom.plans import music
 from keyloom.sources import deliveries
 from keyloom.sources.parts import PartedTable, when_changed
@@ -32,9 +33,8 @@ COUNTRY_KEY_PREFIX = "v_"
 ALBUMS_BY_COUNTRY_STORED = T.StructType(
     list(schemas.ALBUMS.fields) + [T.StructField("country_key", T.StringType(), True)]
 )
-# One directory per country; inside it rows are range-clustered and sorted by
-# (year, title), so a (country, year) read lists one directory and skips the
-# row groups of other years by their min/max statistics.
+# One directory per country, dealt over files by year and sorted by title: the albums of one
+# country and year lie in one file, or two, and a reader skips the others by their statistics.
 ALBUMS_BY_COUNTRY_LAYOUT = Layout(
     partition_by=("country_key",), cluster_by=("year",), sort_by=("title",)
 )
@@ -277,7 +277,7 @@ def run_albums_by_country(spark: SparkSession, folder: str, store: TableStore |
     ``albums_by_country_quarantine``."""
     store = _store(spark, folder, store)
     # Both outputs come from the loaded albums, so the load is materialised once.
-    albums = reliable_checkpoint(music.loaded_albums(spark, folder))
+    albums = Staging(spark).write(music.loaded_albums(spark, folder), "albums")
     quarantine = write_albums_by_country(spark, albums, store)
     store.overwrite(quarantine, "albums_by_country_quarantine")
     return read_albums_by_country(spark, store)
@@ -295,8 +295,10 @@ def run_quarantine_report(spark: SparkSession, folder: str, store: TableStore |
     """Report the albums delivery's quarantined albums by reason, and keep the report in
     ``quarantine_report`` beside those of earlier deliveries."""
     report = reliable_checkpoint(quarantine_report(deliveries.albums(spark, folder)))
+    # One directory per delivery, so that no other report is rewritten.
     _store(spark, folder, store).upsert(
-        spark, report, "quarantine_report", ["last_line", "reason"], schemas.QUARANTINE_REPORT)
+        spark, report, "quarantine_report", ["last_line", "reason"], schemas.QUARANTINE_REPORT,
+        Layout(partition_by=("last_line",)))
     return report
 
 
@@ -304,13 +306,16 @@ def run_albums_for_country_year(spark: SparkSession, folder: str, store: TableSt
                                 country: str = DEFAULT_COUNTRY, year: int = DEFAULT_YEAR) -> DataFrame:
     """Read one (country, year) slice of the re-keyed albums.
 
-    The table is built once per state of the albums delivery: a changed delivery
-    has another fingerprint, and so another table.
+    The one re-keyed table is filled again when the albums delivery has changed.
     """
-    state = deliveries.fingerprint(spark, folder, "albums")
-    store = _store(spark, folder, store).child(f"albums-{state}")
-    if not store.exists(spark, "albums_by_country"):
-        run_albums_by_country(spark, folder, store)
+    store = _store(spark, folder, store).child("sliced")
+
+    def fill() -> None:
+        keyable, _ = split_keyable(music.loaded_albums(spark, folder))
+        store.overwrite(keyable.withColumn("country_key", country_key("country")), "albums_by_country",
+                        ALBUMS_BY_COUNTRY_LAYOUT)
+
+    when_changed(spark, store, "state", deliveries.fingerprint(spark, folder, "albums"), fill)
     return albums_for_country_year(spark, store, country, year)
 
 

@@ -40,9 +40,9 @@ DEFAULT_RANGE_STATION = "010000:99999"
 DEFAULT_RANGE_START = (2013, 6, 1, 0)
 DEFAULT_RANGE_END = (2013, 8, 31, 23)
 
-# Readings are stored in one directory per (year, month); inside, rows are
-# range-clustered by station and sorted newest hour first, so a station's
-# readings sit in few row groups and a time range prunes whole directories.
+# Readings are stored in one directory per (year, month), dealt over files by station and
+# sorted newest hour first: a station's month lies in one file, or two, and a time range
+# prunes whole directories.
 READINGS_LAYOUT = Layout(
     partition_by=("year", "month"), cluster_by=("weather_station",), sort_by=("-day", "-hour")
 )

@@ -12,9 +12,8 @@ store gives the write semantics the jobs need:
   still reading it. For a partitioned layout only the partitions that receive
   rows are read and rewritten (dynamic partition overwrite).
 
-A :class:`Layout` lays rows out on write: directory partitions for pruning
-(rows are rebalanced by directory, so a large directory is split over several
-tasks), then a sort within files on the cluster and sort columns so that
+A :class:`Layout` lays rows out on write: directories for pruning, ranges of the
+cluster columns over the files of a directory, and an order within files, so that
 min/max statistics let a reader skip files and row groups.
 """
 
@@ -38,11 +37,11 @@ class Layout:
     """How rows are placed on write.
 
     ``partition_by``: directory partitions (low-cardinality, never null).
-    ``cluster_by``: columns each file is sorted on first, so a value's rows sit
-    in few row groups (without directory partitions, rows are also
-    range-partitioned on them, so a value's rows sit in few files). ``sort_by``: order inside each file, after the
-    partition and cluster columns; a name prefixed with ``-`` sorts
-    descending.
+    ``cluster_by``: columns by whose ranges the rows of a directory are dealt
+    over its files, so that a value's rows lie in one file, or in two where a range
+    ends; more only if they are too many for one task. ``sort_by``: order inside each
+    file, after the partition and cluster columns; a name prefixed with ``-``
+    sorts descending.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -108,14 +107,12 @@ class TableStore:
 
     def _write(self, df: DataFrame, table: str, layout: Layout | None, dynamic: bool) -> None:
         if layout is not None:
-            placed = [*layout.partition_by, *layout.cluster_by]
-            if layout.partition_by:
-                # Group rows by directory; adaptive execution splits a directory
-                # holding too many rows over several tasks and merges small ones.
-                df = df.hint("rebalance", *layout.partition_by)
-            elif placed:
-                df = df.repartitionByRange(*[F.col(c) for c in placed], *layout.sort_columns())
-            df = df.sortWithinPartitions(*[F.col(c) for c in placed], *layout.sort_columns())
+            order = [*map(F.col, (*layout.partition_by, *layout.cluster_by)), *layout.sort_columns()]
+            if layout.partition_by or layout.cluster_by:
+                # Each task writes one range: small directories share a task, a large one is cut
+                # where its cluster columns change, or within one that is large itself.
+                df = df.repartitionByRange(*order)
+            df = df.sortWithinPartitions(*order)
         writer = df.write.format(self.fmt).options(**self.options).mode("overwrite")
         if layout is not None and layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from keyloom import schemas
-from keyloom.plans import corrections, maintenance, music, search_index
+from keyloom.plans import corrections, maintenance, music, search_index, weather
 from keyloom.plans.search_index import SearchIndex
 from keyloom.sources.parts import PartedTable, when_changed
 from keyloom.sources.store import TableStore
@@ -144,3 +146,29 @@ def test_changed_documents_show_up_and_other_entries_stay(spark, tmp_path):
     index.refresh(spark, albums, performers)
     assert found() == ["t0", "t1", "t2", "t3"]
     assert index.find_albums(spark, "Ensemble", "Official", (1993, 1990)).count() == 0
+
+
+def most_files_per(df, *columns):
+    counted = df.groupBy(*columns).agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"))
+    return counted.agg(F.max("files")).first()[0]
+
+
+def test_a_slice_lies_in_two_files_at_most(spark, sf001, tmp_path):
+    store = TableStore(str(tmp_path))
+    # Without coalescing, every directory is dealt over several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):  # the first write, then an upsert
+            maintenance.run_albums_by_country(spark, sf001, store)
+            weather.run_load_weather(spark, sf001, store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    albums = spark.read.parquet(store.path("albums_by_country"))
+    assert most_files_per(albums, "country_key", "year") <= 2
+    readings = spark.read.parquet(store.path("raw_weather_data"))
+    assert most_files_per(readings, "weather_station", "year", "month") <= 2
+    assert readings.select(F.col("_metadata.file_path")).distinct().count() >= 36
+    maintenance.run_albums_for_country_year(spark, sf001, store).collect()
+    before = files(store.child("sliced"), "albums_by_country")
+    maintenance.run_albums_for_country_year(spark, sf001, store, "Nowhere", 1999).collect()
+    assert files(store.child("sliced"), "albums_by_country") == before
