@@ -42,3 +42,8 @@ class Staging:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
         self._written.remove(name)
+
+    def keep_only(self, *names: str) -> None:
+        """Drop all other tables written here."""
+        for name in self._written - set(names):
+            self.drop(name)
