@@ -1,16 +1,19 @@
 """Deleting later copies of repeated runs of lines.
 
 Every text is a sequence of line ids. Prefix doubling sorts the suffixes of all
-sequences by their first 1, 2, 4, ... lines. A suffix's place is its first
-line's id and its rank among the suffixes that start with that line. Suffixes
-that share a place at some length share a prefix of that length: they are one
-interval of the suffix array, and all but the first copy one another.
-
-Lines that occur once in the corpus end every run, so only the stretches between
-them are sorted. Only built-in functions run on the rows.
+sequences by their first 1, 2, 3, ... lines: a suffix's rank by n lines comes from two
+ranks by fewer lines, its own and that of the suffix where those lines end.
+Suffixes of the same rank are one interval of the suffix array with a common prefix of
+n lines, and all but the first copy one another.
+
+A run is deleted if it has enough words, and every line that counts has one. So each line of a
+longer run also lies in a repeated run of as many lines as words are needed, and the
+suffixes need no further sorting: the neighbouring lines found make up the maximal runs,
+whatever their length. Lines that occur once in the corpus end every run, and
+only the stretches between them are sorted. Only built-in functions run on the rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.tables import read_table
@@ -21,75 +24,83 @@ from keyloom.operators.staging import Staging
 MIN_WORDS = 3
 
 
-def repeated_lines(docs: DataFrame, staging: Staging, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of each line that a later copy of a run covers.
-
-    A run is a block of 1, 2, 4, ... neighbouring lines with ``min_words`` words
-    in all. Copies are ordered by doc_id, then line; the first one stays.
-    Blank lines belong to no run.
-    """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).select(
-        "doc_id", "line", F.trim("words").alias("words")).where("words <> ''").select(
-        "doc_id", "line", F.xxhash64("words").alias("id"),
-        F.size(F.split("words", r"\s+")).alias("n_words"))
-    lines = staging.write(lines, "lines")
-    # Written first: Spark splits a hot line's rows only in a join of two plain shuffles.
-    common = staging.write(
-        lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "common")
-    suffixes = lines.join(common, "id").withColumn("place", F.lit(0).cast("long"))
-    length, covered = 1, None
-    while True:
-        suffixes = staging.write(suffixes, f"suffixes-{length}")
-        first = staging.write(suffixes.where("id is not null").groupBy("id", "place").agg(
-            F.min(F.struct("doc_id", "line")).alias("first")), f"first-{length}")
-        copies = suffixes.join(first, ["id", "place"]).where(
-            F.struct("doc_id", "line") > F.col("first"))
-        copies = staging.write(copies.select("doc_id", "line", "n_words"), f"copies-{length}")
-        found = copies.where(F.col("n_words") >= min_words).select(
-            "doc_id", F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
-        covered = found if covered is None else covered.union(found)
-        if copies.where(F.col("n_words") < min_words).isEmpty():
-            return covered.distinct()
-        suffixes = double(suffixes, length)
-        length *= 2
+def lines_of(text: str | Column) -> Column:
+    """The lines of a text. Blank lines belong to the line before them; those at the start stand alone."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-def double(suffixes: DataFrame, length: int) -> DataFrame:
-    """Suffixes sorted by twice ``length`` lines, from those sorted by ``length``.
+def sorted_further(blocks: DataFrame, more: DataFrame, length: int, staging: Staging, name: str) -> DataFrame:
+    """Suffixes sorted by their first ``length`` lines and as many as ``more`` is sorted by.
 
-    Suffixes without so many lines before the end of their stretch are dropped.
+    Both have doc_id, line, rank and n_words. Suffixes whose run of so many lines
+    occurs once, or ends before, are left out. ``first`` is the run's first copy.
     """
-    later = suffixes.select(
-        "doc_id", (F.col("line") - length).alias("line"), F.col("id").alias("next_id"),
-        F.col("place").alias("next_place"), F.col("n_words").alias("next_words"))
-    pairs = suffixes.join(later, ["doc_id", "line"])
-    keys = ["id", "place", "next_id", "next_place"]
-    # Equal pairs are counted first, so that a very common line has few rows to rank.
-    before = Window.partitionBy("id", "place").orderBy("next_id", "next_place").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = pairs.groupBy(*keys).agg(F.count("*").alias("n")).withColumn(
-        "smaller", F.coalesce(F.sum("n").over(before), F.lit(0))).where("n > 1")
-    return pairs.join(ranks, keys).select(
-        "doc_id", "line", "id", (F.col("n_words") + F.col("next_words")).alias("n_words"),
-        (F.col("place") + F.col("smaller")).alias("place"))
+    later = more.select(
+        "doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("next"),
+        F.col("n_words").alias("more_words"))
+    # Written first: Spark splits a hot run's rows only in a join of two plain shuffles.
+    pairs = staging.write(blocks.select("doc_id", "line", "rank", "n_words").join(later, ["doc_id", "line"]).select(
+        "doc_id", "line", "rank", "next", (F.col("n_words") + F.col("more_words")).alias("n_words")), f"pairs-{name}")
+    repeated = staging.write(pairs.groupBy("rank", "next").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1").drop("n"),
+        f"repeated-{name}")
+    # These numbers rise from range to range and within each: they are ranks with gaps.
+    ranks = staging.write(repeated.repartitionByRange("rank", "next").sortWithinPartitions("rank", "next").withColumn(
+        "new_rank", F.monotonically_increasing_id()), f"ranks-{name}")
+    return pairs.join(ranks, ["rank", "next"]).select(
+        "doc_id", "line", F.col("new_rank").alias("rank"), "n_words", "first")
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of every maximal run of lines that copy an earlier run.
+
+    Lines count from 0 as in :func:`lines_of`, and the end is included. An earlier
+    run is one in a document of smaller doc_id, or further up. Every line found lies
+    in a run with an earlier copy and at least ``min_words`` words.
+    """
+    staging = Staging(docs.sparkSession)
+    lines = docs.select("doc_id", F.posexplode(lines_of("text")).alias("line", "words")).select(
+        "doc_id", "line", F.btrim("words", F.lit(" \t\n\x0b\f\r")).alias("words")).where("words <> ''").select(
+        "doc_id", "line", F.xxhash64("words").alias("rank"), F.size(F.split("words", r"\s+")).alias("n_words"))
+    lines = staging.write(lines, "lines")
+    common = staging.write(lines.groupBy("rank").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first")).where("n > 1").drop("n"), "common")
+    blocks = {1: staging.write(lines.join(common, "rank"), "sorted-1")}
+    found = None
+    for length in range(1, min_words + 1):
+        if length > 1:
+            half = 1 << (length - 1).bit_length() - 1  # the greatest power of two below it
+            blocks[length] = staging.write(
+                sorted_further(blocks[half], blocks[length - half], half, staging, str(length)), f"sorted-{length}")
+        copies = blocks[length].where(
+            (F.col("n_words") >= min_words) & (F.struct("doc_id", "line") > F.col("first"))).select(
+            "doc_id", F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line"))
+        found = copies if found is None else found.union(copies)
+    in_order = Window.partitionBy("doc_id").orderBy("line")
+    runs = staging.write(found.distinct().withColumn("run", F.col("line") - F.row_number().over(in_order)).groupBy(
+        "doc_id", "run").agg(F.min("line").alias("start"), F.max("line").alias("end")).drop("run"), "runs")
+    staging.keep_only("runs")
+    return runs
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from ``text``.
 
     All columns and rows stay; ``n_deleted`` is added (or replaced): the lines
-    deleted from the text. A text may end up empty. A null text stays null.
-    Rows that repeat a doc_id must be equal; they are changed alike.
+    deleted from the text, each with the blank lines after it. A text that is left without
+    words becomes empty. A null text stays null. Rows that repeat a doc_id
+    must be equal; they are changed alike. Rows without a doc_id stay as they are.
     """
-    staging = Staging(docs.sparkSession)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    gone = repeated_lines(texts, staging, min_words).groupBy("doc_id").agg(
-        F.collect_set("line").alias("gone_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i))
-    changed = F.col("gone_lines").isNotNull()
-    return docs.drop("n_deleted").join(gone, "doc_id", "left").withColumn(
-        "text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text"))).withColumn(
-        "n_deleted", F.when(changed, F.size("gone_lines")).otherwise(0)).drop("gone_lines")
+    runs = repeated_runs(docs.select("doc_id", F.col("text").cast("string")), min_words).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("repeated runs"))
+    kept = F.filter(lines_of("text"), lambda line, i: ~F.exists(
+        "repeated runs", lambda run: i.between(run["start"], run["end"])))
+    left = F.array_join(kept, "\n")
+    n_deleted = F.aggregate("repeated runs", F.lit(0), lambda n, run: n + run["end"] - run["start"] + 1)
+    changed = F.col("repeated runs").isNotNull()
+    return docs.drop("n_deleted").join(runs, "doc_id", "left").withColumns({
+        "text": F.when(changed, F.when(left.rlike(r"\S"), left).otherwise("")).otherwise(F.col("text")),
+        "n_deleted": F.when(changed, n_deleted).otherwise(0)}).drop("repeated runs")
 
 
 def run_drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

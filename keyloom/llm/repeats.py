@@ -303,13 +303,14 @@ def repeated_spans(docs: DataFrame, staging: Staging, anchor_bytes: int = ANCHOR
                                 (F.col("first") + F.col("end")).alias("end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES, as_text: bool = False) -> DataFrame:
     """``docs`` with every repeated 200-byte string cut out of its texts.
 
     Texts are taken as UTF-8 bytes, null ones as empty. Adds ``n_bytes``, ``removed`` (the
     maximal removed runs as start and end, in order) and ``kept``, the remaining bytes;
     columns of ``docs`` with these names are replaced. Strings are judged on
-    the input, so all copies go, the first one too. ``doc_id`` must be unique where it is not null.
+    the input, so all copies go, the first one too. With ``as_text``, kept is a text
+    without the characters of which a cut leaves only some bytes. ``doc_id`` must be unique where it is not null.
     Stretches of an anchor with more than ``anchor_bytes`` are counted, not merged.
     """
     staging = Staging(docs.sparkSession)
@@ -331,18 +332,19 @@ def remove_repeats(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFra
                 edges = [0, *(e for run in runs for e in run), len(text)]
                 sizes.append(len(text))
                 removed.append([{"start": a, "end": b} for a, b in runs])
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                pieces = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                kept.append("".join(p.decode(errors="ignore") for p in pieces) if as_text else b"".join(pieces))
             yield pa.RecordBatch.from_arrays([
                 *(batch.column(c) for c in rest), pa.array(sizes, pa.int64()),
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                pa.array(kept, pa.binary())], names=[*rest, "n_bytes", "removed", "kept"])
+                pa.array(kept, pa.string() if as_text else pa.binary())], names=[*rest, "n_bytes", "removed", "kept"])
 
     joined = docs.withColumn("bytes", F.col("text").cast("string").cast("binary")).join(
         spans.withColumnRenamed("doc_id", "spans_of"), row_key() == F.col("spans_of"), "left").drop("text", "spans_of")
     schema = docs.drop("text").withColumns({
         "n_bytes": F.lit(0).cast("long"),
         "removed": F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"))),
-        "kept": F.lit(b"")}).schema
+        "kept": F.lit("" if as_text else b"")}).schema
     return joined.mapInArrow(remove, schema)
 
 

@@ -22,17 +22,50 @@ def smallest_reachable(n, links):
     return group
 
 
-def test_later_copies_of_line_runs_go(documents):
-    first = "alpha beta gamma\nYes.\nNo."
-    texts = [first, "Yes.\nnew words here now\nYes.\nNo.", "x y z\n" + first + "\nlast", *ODD, first]
+def lines_without_copies(texts, min_words=3):
+    """Brute force over all runs of all lengths: what is left of each text's lines with words."""
+    docs = [[" ".join(line.split()) for line in (t or "").split("\n") if line.strip()] for t in texts]
+    earlier, left = set(), []
+    for doc in docs:
+        gone = set()
+        for end in range(1, len(doc) + 1):  # all runs that start further up are known
+            for start in range(end):
+                run = tuple(doc[start:end])
+                if run in earlier and sum(len(line.split()) for line in run) >= min_words:
+                    gone.update(range(start, end))
+            earlier.update({tuple(doc[start:end]) for start in range(end)})
+        left.append([line for i, line in enumerate(doc) if i not in gone])
+    return left
+
+
+def test_line_runs_equal_brute_force_over_all_lengths(documents):
+    random.seed(3)
+    pool = ["Yes.", "No.", "two words", "three words here", "a b c d", "x"] + [f"line number {i}" for i in range(30)]
+    texts = [*ODD]
+    for _ in range(60):
+        picked = random.choices(pool, k=random.randint(0, 12))
+        if random.random() < 0.5 and len(texts) > 8:  # a stretch of an earlier text, of any length
+            source = (random.choice(texts) or "").split("\n")
+            start = random.randrange(len(source))
+            picked[3:3] = source[start:start + random.randint(1, 10)]
+        texts.append("\n".join(random.choice([line, line, line + "\n", line + " \n\t"]) for line in picked))
+    long = "\n".join(f"long {i % 5000} text" for i in range(10_000))
+    texts += [long, "Home\n\nAbout\nNews", "first of all\nHome\nAbout\n\nNews\nlast of all"]
     got = {r.doc_id: r for r in lines.drop_repeated_lines(documents(texts)).collect()}
-    # "Yes.\nNo." has two words: too few alone, enough with the line before them.
-    assert got[0].text == first and got[1].text == texts[1]
-    # Runs are blocks of 1, 2 and 4 lines: "alpha beta gamma" and "alpha beta gamma\nYes." recur.
-    assert got[2].text == "x y z\nNo.\nlast"
-    assert got[len(texts) - 1].text == "No."
-    for i, text in enumerate(ODD, start=3):
-        assert got[i].text == text and got[i].n_deleted == 0
+    few = [t for t in texts if t is not long]
+    want = dict(zip([i for i, t in enumerate(texts) if t is not long], lines_without_copies(few)))
+    for i, left in want.items():
+        assert [" ".join(line.split()) for line in (got[i].text or "").split("\n") if line.strip()] == left
+        if got[i].n_deleted == 0:
+            assert got[i].text == texts[i]
+    assert got[len(texts) - 3].n_deleted == 5000
+    assert got[len(texts) - 1].text == "first of all\nlast of all"
+
+
+def test_exact_copies_keep_no_line(documents):
+    text = "alpha beta gamma\nYes.\n\nNo.\n"
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents([text, None, text, "Yes.\nNo."])).collect()}
+    assert got == {0: text, 1: None, 2: "", 3: "Yes.\nNo."}
     assert lines.drop_repeated_lines(documents([])).count() == 0
 
 
