@@ -6,7 +6,7 @@ with their columns unchanged; ``n_chars`` follows the text. ``run`` writes every
 stage's result to the cluster's shared folder and reads it back for the next.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import lines, minhash, packing, repeats, toxicity
@@ -15,30 +15,41 @@ from keyloom.llm.tokens import tokenizer_path
 from keyloom.operators.staging import Staging
 
 
-def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` in the columns of ``docs``, with ``n_chars`` counted anew where a text changed."""
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed = changed.withColumn(
-            "n_chars", F.when(F.col("changed"), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return changed.select(docs.columns)
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one, so that none is taken for a stage's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("document"))
+
+
+def unpacked(result: DataFrame, docs: DataFrame, text: Column | None = None,
+             changed: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` from a stage's ``result``; ``text`` and ``n_chars`` anew where ``changed``."""
+    columns = {c: F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns}
+    if text is not None:
+        columns["text"] = F.when(changed, text).otherwise(F.col("text"))
+        if "n_chars" in columns:
+            kind = docs.schema["n_chars"].dataType
+            columns["n_chars"] = F.when(changed, F.length(text).cast(kind)).otherwise(columns["n_chars"])
+    return result.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose expected severity marks them as toxic."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    return toxicity.score(docs, model).where(F.col("severity") < toxicity.TOXIC_SEVERITY).select(docs.columns)
+    graded = toxicity.score(packed(docs), model)
+    return unpacked(graded.where(F.col("severity") < toxicity.TOXIC_SEVERITY), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of repeated line runs; every document stays."""
-    return with_text(docs, lines.drop_repeated_lines(docs).withColumn("changed", F.col("n_deleted") > 0))
+    left = lines.drop_repeated_lines(packed(docs))
+    return unpacked(left, docs, F.col("text"), F.col("n_deleted") > 0)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = minhash.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +57,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A character of which a cut leaves only some bytes is dropped.
     """
-    cut = repeats.remove_repeats(docs.withColumn("whole", F.col("text")))
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = F.size("removed") > 0
-    return with_text(docs, cut.withColumn("changed", changed).withColumn(
-        "text", F.when(changed, left).otherwise(F.col("whole"))))
+    cut = repeats.remove_repeats(packed(docs).withColumn("whole", F.col("text")), as_text=True)
+    return unpacked(cut.withColumnRenamed("whole", "text"), docs, F.col("kept"), F.size("removed") > 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
