@@ -63,44 +63,52 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(folder)
 
 
+def placed(tokens: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of a token folder, and the ``file`` and ``row`` where each document lies."""
+    return tokens.select(*columns, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def read_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: doc_id, n_tokens and ``start``, the number of tokens before it in the folder.
+    """Per document: doc_id, n_tokens, ``start`` (the number of tokens before it in the folder), file and row.
 
     Only lengths are read. They are summed within each file; the files' own
     starts come from one total per file.
     """
-    rows = read_tokens(spark, folder).select(
-        "doc_id", "n_tokens", F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"))
+    rows = placed(read_tokens(spark, folder), "doc_id", "n_tokens")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
-    return rows.join(files, "file").select("doc_id", "n_tokens", start.alias("start"))
+    return rows.join(files, "file").select("doc_id", "n_tokens", start.alias("start"), "file", "row")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
-    """doc_id and ``ids_crc32`` of each document's tokens as little-endian 32-bit integers."""
+    """``ids_crc32`` of each document's tokens as little-endian 32-bit integers, and its other columns."""
+    others = [c for c in tokens.columns if c != "tokens"]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            lists = batch.column(1)
+            lists = batch.column(0)
             ids = lists.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
             ends = lists.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sums, pa.int64())], names=["doc_id", "ids_crc32"])
+                [*batch.columns[1:], pa.array(sums, pa.int64())], names=[*others, "ids_crc32"])
 
-    return tokens.select("doc_id", "tokens").mapInArrow(check, "doc_id long, ids_crc32 long")
+    schema = tokens.select(*others, F.lit(0).cast("long").alias("ids_crc32")).schema
+    return tokens.select("tokens", *others).mapInArrow(check, schema)
 
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every document's tokens to token files and report, from the files, where each lies."""
+    """Write every document's tokens to token files and report, from the files, where each lies.
+
+    Rows that repeat a doc_id, or have none, are documents of their own.
+    """
     staging = Staging(spark)
     files = staging.path("tokens")
     write_token_files(
         encode_documents(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json")),
         files)
-    return read_starts(spark, files).join(token_checksums(read_tokens(spark, files)), "doc_id").select(
-        "doc_id", "start", "n_tokens", "ids_crc32")
+    sums = token_checksums(placed(read_tokens(spark, files), "tokens"))
+    return read_starts(spark, files).join(sums, ["file", "row"]).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -144,3 +144,10 @@ def test_rows_without_an_id_hide_no_copies(spark):
     assert cut == {(None, text[:5]): b"", (5, text[:5]): b"", (6, text[:5]): b"", (None, "alone"): b"alone here"}
     groups = [(r.doc_id, r.group_id, r.kept) for r in minhash.near_duplicates(docs).collect()]
     assert sorted(groups, key=str) == [(5, 5, True), (6, 5, False), (None, 5, False), (None, None, True)]
+
+
+def test_texts_keep_no_half_characters(documents):
+    # The last byte of ã and ţ is the same, and belongs to the repeated string.
+    texts = ["\ufffdã" + "é" * 150 + "\ufffd", "üţ" + "é" * 150]
+    got = {r.doc_id: r.kept for r in repeats.remove_repeats(documents(texts), as_text=True).collect()}
+    assert got == {0: "\ufffd\ufffd", 1: "ü"}

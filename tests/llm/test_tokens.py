@@ -72,3 +72,11 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         assert (starts[doc].start, starts[doc].n_tokens) == (before, len(ids))
         assert sums[doc] == zlib.crc32(as_bytes(ids))
         before += len(ids)
+
+
+def test_repeated_and_missing_ids_are_documents_of_their_own(spark, tmp_path):
+    rows = [(None, "none"), (1, "one"), (1, "one"), (1, "another one"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r) for r in token_files.run_token_files(spark, str(tmp_path)).select("start", "n_tokens").collect())
+    assert len(got) == len(rows)
+    assert all(a[0] + a[1] == b[0] for a, b in zip(got, got[1:]))
