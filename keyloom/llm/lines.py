@@ -91,8 +91,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     words becomes empty. A null text stays null. Rows that repeat a doc_id
     must be equal; they are changed alike. Rows without a doc_id stay as they are.
     """
+    # They grow with the corpus, so they are merged with it, never broadcast, at every size.
     runs = repeated_runs(docs.select("doc_id", F.col("text").cast("string")), min_words).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("repeated runs"))
+        F.collect_list(F.struct("start", "end")).alias("repeated runs")).hint("merge")
     kept = F.filter(lines_of("text"), lambda line, i: ~F.exists(
         "repeated runs", lambda run: i.between(run["start"], run["end"])))
     left = F.array_join(kept, "\n")
