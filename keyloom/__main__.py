@@ -14,10 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from keyloom.plans import corrections, labor, maintenance, messages, music, search, search_index, weather
+from keyloom.plans import (
+    careers, corrections, history, labor, maintenance, messages, music, search, search_index, weather)
 from keyloom.streaming import keywords
 
-MODULES = (music, maintenance, corrections, labor, weather, search, search_index, messages, keywords)
+MODULES = (music, careers, history, maintenance, corrections, labor, weather, search, search_index, messages, keywords)
 
 
 def jobs() -> dict:

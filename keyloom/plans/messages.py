@@ -126,6 +126,29 @@ def message_token_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def trending_words(messages: DataFrame, k: int = 10, hours_before: int = 24) -> DataFrame:
+    """(hour, rank, word, count, expected, score): per UTC hour of arrival, the ``k`` words whose share
+    rose most against the ``hours_before`` hours before it.
+
+    ``expected`` is what the word's share there gives for this hour. Only rising words are
+    listed, and no hour without words before it. Windows hold one row per hour.
+    """
+    hour = F.floor(_micros("received_at") / F.lit(3_600_000_000))
+    counts = messages.select(hour.alias("h"), F.explode(tokenize("text")).alias("word")).groupBy("h", "word").agg(
+        F.count("*").alias("count"))
+    before = Window.orderBy("h").rangeBetween(-hours_before, -1)
+    totals = counts.groupBy("h").agg(F.sum("count").alias("words")).withColumn(
+        "words_before", F.sum("words").over(before)).where("words_before > 0")
+    of_word = Window.partitionBy("word").orderBy("h").rangeBetween(-hours_before, -1)
+    expected = F.col("count_before") * F.col("words") / F.col("words_before")
+    scored = counts.withColumn("count_before", F.coalesce(F.sum("count").over(of_word), F.lit(0))).join(
+        totals, "h").withColumn("expected", expected).withColumn(
+        "score", F.round((F.col("count") - F.col("expected")) / F.sqrt(F.col("expected") + 1), 6))
+    top = top_k_per_group(scored.where("score > 0"), ["h"], [F.desc("score"), F.asc("word")], k)
+    return top.select(utc_seconds_label(F.col("h") * 3600).alias("hour"), F.col("rank").cast("int"), "word", "count",
+                      "expected", "score")
+
+
 def message_arrival_delays(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC hour of creation: messages, messages later than ``late_after`` seconds,
     and the largest delay in seconds."""
@@ -260,6 +283,11 @@ def run_message_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return message_token_counts(deliveries.messages(spark, folder))
 
 
+def run_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the ten words whose share of the messages rose most against the day before."""
+    return trending_words(deliveries.messages(spark, folder))
+
+
 def run_message_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour of creation: messages, messages later than ``late_after`` seconds, and
     the largest delay in seconds, over the deliveries in ``folder``."""
@@ -346,3 +374,18 @@ KEYWORD_COUNTS_DEDUP_DUCKDB_SQL = _window_counts_duckdb(
     "(SELECT * FROM messages QUALIFY row_number() OVER "
     "(PARTITION BY msg_id ORDER BY received_at, text NULLS FIRST) = 1)",
 )
+
+TRENDING_WORDS_DUCKDB_SQL = f"""
+WITH t AS (SELECT epoch_us(received_at) // 3600000000 AS h, unnest({_TOKENS}) AS word FROM messages),
+c AS (SELECT h, word, count(*) AS count FROM t GROUP BY ALL),
+n AS (SELECT h, sum(count) AS words FROM c GROUP BY h),
+b AS (SELECT *, sum(words) OVER (ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING) AS words_before FROM n),
+e AS (SELECT h, word, count, coalesce(sum(count) OVER (
+        PARTITION BY word ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) AS count_before FROM c),
+s AS (SELECT h, word, count, CAST(count_before * words / words_before AS DOUBLE) AS expected
+      FROM e JOIN b USING (h) WHERE words_before > 0),
+r AS (SELECT *, round((count - expected) / sqrt(expected + 1), 6) AS score FROM s)
+SELECT strftime(make_timestamp(h * 3600000000), '%Y-%m-%d %H:00:00') AS hour,
+       CAST(row_number() OVER (PARTITION BY h ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, expected, score
+FROM r WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -7,10 +7,13 @@ decimal text. Each document's terms are de-duplicated per field inside its own
 row, and keys are unique in the loaded tables, so the index needs no shuffle.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import terms
+from keyloom.operators.ranking import rank_within_groups
 from keyloom.plans import music
 
 ALBUM_TEXT_FIELDS = ("title", "performer")
@@ -20,6 +23,7 @@ PERFORMER_EXACT_FIELDS = ("country", "gender", "type")
 DEFAULT_ALBUM_TERM = "Live"
 DEFAULT_STYLE_TERM = "Jazz"
 DEFAULT_YEAR_RANGE = (1990, 1999)
+DEFAULT_PHRASE = "Early Recordings Deluxe Edition"
 
 
 
@@ -98,6 +102,35 @@ def search_albums_year_range(albums: DataFrame, from_year: int = DEFAULT_YEAR_RA
     return albums.where(F.col("year").between(from_year, to_year)).select("title", "performer", "year")
 
 
+def search_albums_ranked(albums: DataFrame, phrase: str = DEFAULT_PHRASE) -> DataFrame:
+    """(rank, title, performer, year, score) of albums with a term of ``phrase`` in their title, best first.
+
+    The score (BM25) sums over the phrase's terms: rare terms count more, and so do terms
+    that make up more of a title. Ties are ranked by title.
+    """
+    wanted = F.array_distinct(terms(F.lit(phrase)))
+    titles = albums.select("title", "performer", "year", terms("title").alias("terms")).where("size(terms) > 0")
+    hits = titles.withColumn("found", F.filter("terms", lambda t: F.array_contains(wanted, t)))
+    # One row, and one per term of the phrase.
+    n_albums, mean_terms = hits.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    titles_with = hits.select(F.explode(F.array_distinct("found")).alias("term")).groupBy("term").count().collect()
+    if not titles_with:
+        return albums.limit(0).select(F.lit(0).cast("long").alias("rank"), "title", "performer", "year",
+                                      F.lit(0.0).alias("score"))
+    rarity = F.create_map(*[F.lit(v) for term, n in titles_with
+                            for v in (term, math.log(1 + (n_albums - n + 0.5) / (n + 0.5)))])
+    length = F.lit(0.25) + F.lit(0.75) * F.size("terms") / F.lit(mean_terms)
+
+    def weight(term: Column) -> Column:
+        times = F.size(F.filter("found", lambda t: t == term))
+        return rarity[term] * times / (times + F.lit(1.2) * length)
+
+    score = F.aggregate(F.array_sort(F.array_distinct("found")), F.lit(0.0), lambda total, t: total + weight(t))
+    scored = hits.where("size(found) > 0").select("title", "performer", "year", F.round(score, 6).alias("score"))
+    return rank_within_groups(scored, [], [F.desc("score"), F.asc("title")]).select(
+        F.col("rank").cast("long"), "title", "performer", "year", "score")
+
+
 # ---------------------------------------------------------------- runners
 
 def run_search_term_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +167,11 @@ def run_search_albums_year_range(spark: SparkSession, folder: str) -> DataFrame:
     return search_albums_year_range(music.loaded_albums(spark, folder, ["performer", "year"]))
 
 
+def run_search_albums_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums whose titles match a phrase, best match first, over the deliveries in ``folder``."""
+    return search_albums_ranked(music.loaded_albums(spark, folder, ["performer", "year"]))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the raw deliveries that state what each job returns.
 
@@ -176,3 +214,18 @@ SEARCH_ALBUMS_YEAR_RANGE_DUCKDB_SQL = f"""
 SELECT title, performer, year FROM ({_A})
 WHERE year BETWEEN {DEFAULT_YEAR_RANGE[0]} AND {DEFAULT_YEAR_RANGE[1]}
 """
+
+SEARCH_ALBUMS_RANKED_DUCKDB_SQL = f"""
+WITH a AS (SELECT title, performer, year, regexp_extract_all(title, {_TERM}) AS terms FROM ({_A})),
+s AS (SELECT count(*) AS n_albums, avg(len(terms)) AS mean_terms FROM a WHERE len(terms) > 0),
+w AS (SELECT DISTINCT unnest(regexp_extract_all('{DEFAULT_PHRASE}', {_TERM})) AS term),
+hits AS (SELECT a.*, w.term, len(list_filter(terms, lambda t: t = w.term)) AS f
+         FROM a JOIN w ON list_contains(a.terms, w.term)),
+n AS (SELECT term, count(*) AS n FROM hits GROUP BY term),
+scores AS (
+  SELECT title, any_value(performer) AS performer, any_value(year) AS year,
+         round(sum(ln(1 + (n_albums - n + 0.5) / (n + 0.5)) * f
+                   / (f + 1.2 * (0.25 + 0.75 * len(terms) / mean_terms)) ORDER BY term), 6) AS score
+  FROM hits JOIN n USING (term), s GROUP BY title)
+SELECT row_number() OVER (ORDER BY score DESC, title) AS rank, title, performer, year, score FROM scores
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom import schemas
-from keyloom.functions.labels import day_label, truncate_to_int, year_month_label
+from keyloom.functions.labels import day_label, truncate_to_int, utc_seconds_label, year_month_label
 from keyloom.operators.conflicts import key_conflicts
 from keyloom.operators.ranking import top_k_per_group
 from keyloom.operators.upsert import latest_per_key
@@ -308,6 +308,29 @@ def station_yearly_rain(readings: DataFrame) -> DataFrame:
         F.date_format(F.max_by("at", "day_rain"), "yyyy-MM-dd HH:00:00").alias("last_hour"))
 
 
+def hourly_temperature_series(readings: DataFrame) -> DataFrame:
+    """(weather_station, hour, temperature, gap_hours): every hour from a station's first measured
+    temperature to its last, so that means don't depend on when it reports.
+
+    An hour without one lies on the straight line between the nearest measured hours;
+    ``gap_hours`` is their distance, and 0 for measured hours. Readings whose date or
+    hour is not in the calendar are ignored. Each window holds one station's hours.
+    """
+    at = F.expr("try_make_timestamp_ntz(year, month, day, hour, 0, 0)")
+    measured = readings.where("temperature IS NOT NULL AND NOT isnan(temperature)").select(
+        "weather_station", at.alias("at"), F.col("temperature").cast("double").alias("value")).where("at IS NOT NULL")
+    measured = measured.withColumn("h", F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', at)"))
+    in_order = Window.partitionBy("weather_station").orderBy("h")
+    steps = measured.withColumns({"next_h": F.lead("h").over(in_order), "next_value": F.lead("value").over(in_order)})
+    gap = F.coalesce(F.col("next_h") - F.col("h"), F.lit(1))
+    hours = steps.withColumn("gap", gap).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("gap") - 1)).alias("i"))
+    between = F.col("value") + (F.col("next_value") - F.col("value")) * F.col("i") / F.col("gap")
+    return hours.select(
+        "weather_station", utc_seconds_label((F.col("h") + F.col("i")) * 3600).alias("hour"),
+        F.when(F.col("i") == 0, F.col("value")).otherwise(between).alias("temperature"),
+        F.when(F.col("i") == 0, 0).otherwise(F.col("gap")).cast("long").alias("gap_hours"))
+
+
 def approx_monthly_temperature_quantiles(
     readings: DataFrame, stations: DataFrame, k: int = QUANTILE_SKETCH_K
 ) -> DataFrame:
@@ -447,6 +470,11 @@ def run_station_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return station_gaps(deliveries.readings(spark, folder))
 
 
+def run_hourly_temperature_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's complete hourly temperatures, with gaps filled by straight lines."""
+    return hourly_temperature_series(loaded_readings(spark, folder, ["temperature"]))
+
+
 def run_station_yearly_rain(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's yearly rain and its heaviest 24 hours, over the deliveries in ``folder``."""
     return station_yearly_rain(loaded_readings(spark, folder, ["one_hour_precip"]))
@@ -605,3 +633,16 @@ WHERE weather_station = '{DEFAULT_RANGE_STATION}'
       BETWEEN {DEFAULT_RANGE_START[0] * 1000000 + DEFAULT_RANGE_START[1] * 10000 + DEFAULT_RANGE_START[2] * 100 + DEFAULT_RANGE_START[3]}
           AND {DEFAULT_RANGE_END[0] * 1000000 + DEFAULT_RANGE_END[1] * 10000 + DEFAULT_RANGE_END[2] * 100 + DEFAULT_RANGE_END[3]}
 """
+
+HOURLY_TEMPERATURE_SERIES_DUCKDB_SQL = f"""
+WITH m AS (
+  SELECT weather_station, CAST(temperature AS DOUBLE) AS v,
+         try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS t
+  FROM ({LOADED_READINGS_DUCKDB_SQL}) WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+s AS (SELECT *, coalesce(date_diff('hour', t, lead(t) OVER w), 1) AS gap, lead(v) OVER w AS later
+      FROM m WHERE t IS NOT NULL WINDOW w AS (PARTITION BY weather_station ORDER BY t)),
+e AS (SELECT *, unnest(range(gap)) AS i FROM s)
+SELECT weather_station, strftime(t + i * INTERVAL 1 HOUR, '%Y-%m-%d %H:00:00') AS hour,
+       CASE WHEN i = 0 THEN v ELSE v + (later - v) * i / gap END AS temperature,
+       CASE WHEN i = 0 THEN 0 ELSE gap END AS gap_hours FROM e
+"""

@@ -111,10 +111,10 @@ def folded(counters: DataFrame, keep_seconds: int = KEEP_SECONDS) -> DataFrame:
 
     Counters and hours are named by their end: that of 15:00:00 belongs to the hour 15:00:00.
     """
-    latest = counters.agg(F.max("interval").alias("latest"))  # labels sort like their times
+    latest = counters.agg(F.max("interval")).first()[0]  # labels sort like their times
     end = F.ceil(_seconds(F.col("interval")) / HOUR_SECONDS) * HOUR_SECONDS
-    old = (F.col("seconds") == HOUR_SECONDS) | (F.col("end") <= _seconds(F.col("latest")) - keep_seconds)
-    placed = counters.withColumn("end", end).join(F.broadcast(latest)).withColumn("old", old)  # one row
+    old = (F.col("seconds") == HOUR_SECONDS) | (F.col("end") <= _seconds(F.lit(latest)) - keep_seconds)
+    placed = counters.withColumn("end", end).withColumn("old", old)
     return placed.groupBy(
         "keyword", F.when(F.col("old"), utc_seconds_label("end")).otherwise(F.col("interval")).alias("interval"),
         F.when(F.col("old"), HOUR_SECONDS).otherwise(WINDOW_SECONDS).alias("seconds"),
