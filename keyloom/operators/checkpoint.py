@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_warehouse(spark: SparkSession, setting: str) -> str:
+    """The warehouse folder, as the default of ``setting``.
+
+    On a cluster it must not be a local folder, which each machine would have for itself.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that all machines share; the warehouse {folder} is local")
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed.
 
-    When neither is set, a ``_checkpoints`` folder under the warehouse
-    directory is used: it lives on the same shared storage as the tables, never
-    on one machine's local disk.
+    When neither is set, a ``_checkpoints`` folder under the shared warehouse is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -16,8 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        configured = shared_warehouse(spark, "spark.checkpoint.dir") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyloom.operators.checkpoint import shared_warehouse
 from keyloom.operators.staging import Staging
 from keyloom.operators.upsert import keyed_upsert
 
@@ -70,9 +71,7 @@ class TableStore:
         folders never mix.
         """
         if base is None:
-            base = spark.conf.get(STORE_ROOT_CONF, None) or (
-                spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/keyloom"
-            )
+            base = spark.conf.get(STORE_ROOT_CONF, None) or shared_warehouse(spark, STORE_ROOT_CONF) + "/keyloom"
         clean = folder.rstrip("/")
         name = clean.rsplit("/", 1)[-1] or "root"
         digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]

@@ -1,5 +1,7 @@
 """Operators on small hand-built tables, including skewed and repeated keys."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from keyloom.operators import (
     counter_merge, key_conflicts, keyed_upsert, latest_per_key,
     partial_upsert, rank_within_groups, top_k, top_k_per_group,
 )
+from keyloom.operators.checkpoint import shared_warehouse
 from keyloom.sources.csv import parse_lines, read_csv, read_csv_with_list_column
 from keyloom.sources.store import TableStore
 
@@ -136,3 +139,16 @@ def test_album_csv_lines_keep_quoted_commas_and_newlines(spark, scratch):
     loaded = music.load_albums(music.read_albums_csv(spark, path, null_value="\\N"))
     got = sorted(tuple(r) for r in loaded.collect())
     assert got == [("P2", "Live, Loud", 1991, "", "high", None), ("P3", "Two\nLines", 2000, "Y", "low", "Bootleg")]
+
+
+@pytest.mark.parametrize("master,warehouse,shared", [
+    ("local[4]", "file:/tmp/w", True), ("spark://host:7077", "hdfs:///w/", True), ("yarn", "s3a://b/w", True),
+    ("spark://host:7077", "file:/tmp/w", False)])
+def test_a_local_folder_is_no_default_on_a_cluster(master, warehouse, shared):
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=SimpleNamespace(master=master))
+    if shared:
+        assert shared_warehouse(session, "x") == warehouse.rstrip("/")
+    else:
+        with pytest.raises(ValueError, match="set x to a folder"):
+            shared_warehouse(session, "x")
