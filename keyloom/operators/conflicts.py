@@ -19,18 +19,7 @@ def key_conflicts(
     ``versions`` counts distinct tuples of ``values``; nulls compare equal and
     arrays compare element by element. Copies sharing a line do not count.
     """
-    key = list(key)
-    version = F.struct(*values)
-    # Copies of one line are identical, so dropping them first leaves one row
-    # per (key, line); both counts below are then plain aggregates.
-    lines = delivery.select(*key, F.col(line_col).alias("__line"), version.alias("__version"))
-    lines = lines.dropDuplicates([*key, "__line"])
-    per_version = lines.groupBy(*key, "__version").agg(
-        F.count(F.lit(1)).alias("__lines"), F.max("__line").alias("__max_line")
-    )
-    per_key = per_version.groupBy(*key).agg(
-        F.sum("__lines").cast("long").alias("lines"),
-        F.count(F.lit(1)).cast("long").alias("versions"),
-        F.max("__max_line").cast("long").alias("winner_line"),
-    )
+    per_key = delivery.groupBy(*key).agg(
+        F.count_distinct(line_col).alias("lines"), F.count_distinct(F.struct(*values)).alias("versions"),
+        F.max(line_col).cast("long").alias("winner_line"))
     return per_key.where(F.col("lines") > 1)

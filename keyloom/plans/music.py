@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyloom import schemas
 from keyloom.functions.labels import decade_label, recode
-from keyloom.functions.text import is_not_blank
+from keyloom.functions.text import as_set, is_not_blank
 from keyloom.operators.conflicts import key_conflicts
 from keyloom.operators.ranking import rank_within_groups, skip_k_per_group, top_k, top_k_per_group
 from keyloom.operators.upsert import latest_per_key
@@ -105,7 +105,7 @@ def style_pairs(performers: DataFrame) -> DataFrame:
     ``overlap`` is the share of both among the performers who list either. Pairs are
     formed within one performer's own list and counted before they are shuffled.
     """
-    sets = performers.select(F.array_sort(F.array_distinct(F.array_compact("styles"))).alias("styles"))
+    sets = performers.select(as_set(F.array_compact("styles")).alias("styles"))
     single = sets.select(F.explode("styles").alias("style")).groupBy("style").agg(F.count("*").alias("n"))
     together = sets.select("styles", F.posexplode("styles").alias("place", "style_a")).select(
         "style_a", F.explode(F.expr("slice(styles, place + 2, size(styles))")).alias("style_b")
