@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from keyloom.llm import conversations
 from keyloom.llm.conversations import (
     BLANK, DUPLICATE, TRUNCATED, Repair, repair_conversations, summarise_repairs)
 
@@ -86,10 +87,15 @@ def test_repaired_turns_and_summaries(spark):
     assert summarise_repairs(repair_conversations(turns.limit(0))).count() == 0
 
 
-def test_inserted_turns_are_empty(spark):
-    # Renaming turns costs 1 each; from some length on, one missing answer is cheaper.
-    roles = ["user", "assistant"] * 6 + ["user"] + ["user", "assistant"] * 6
-    turns = spark.createDataFrame([(1, i, r, f"{i}.") for i, r in enumerate(roles)], COLUMNS)
-    edits = repair_conversations(turns).orderBy("place").collect()
-    assert sum(r.cost for r in edits) == cheapest([(r[0], None) for r in roles], inserts=1)[0] == 2
-    assert [r.edit for r in edits].count("D") == 1
+def test_an_unpaired_turn_is_deleted_or_answered_if_that_costs_less(monkeypatch):
+    def edits(initials):
+        repair = Repair()
+        for initial in initials:
+            repair.add(initial, None)
+        repair.end()
+        return "".join(letter for letter, _ in repair.decided())
+
+    turns = "uauauuaua"
+    assert edits(turns).count("D") == 1 and "I" not in edits(turns)
+    monkeypatch.setattr(conversations, "INSERT_COST", 1)
+    assert edits(turns) == "KKKKKIKKKK"
