@@ -148,7 +148,8 @@ class TableStore:
         ``df`` must hold one row per key. With a partitioned layout the
         partition columns must be determined by the key (a key never moves
         between partitions); only partitions present in ``df`` are read and
-        rewritten.
+        rewritten. If writing fails, the merged rows stay in the shared folder that
+        the error names.
         """
         columns = [f.name for f in schema.fields]
         df = df.select(*columns)
@@ -174,6 +175,11 @@ class TableStore:
                     in_touched &= F.col(part).isin(sorted({row[i] for row in touched}))
             stored = stored.where(in_touched)
         merged = staging.write(keyed_upsert(stored, df, key), "merged")
-        self._write(merged, table, layout, dynamic=partitioned)
+        try:
+            self._write(merged, table, layout, dynamic=partitioned)
+        except Exception as error:
+            # Spark empties an unpartitioned table before it writes it again.
+            error.add_note(f"All merged rows of {table} are kept in {staging.path('merged')}")
+            raise
         for name in ("new", "merged") if partitioned else ("merged",):
             staging.drop(name)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom import schemas
 from keyloom.plans import corrections, maintenance, music, search_index, weather
@@ -172,3 +173,17 @@ def test_a_slice_lies_in_two_files_at_most(spark, sf001, tmp_path):
     before = files(store.child("sliced"), "albums_by_country")
     maintenance.run_albums_for_country_year(spark, sf001, store, "Nowhere", 1999).collect()
     assert files(store.child("sliced"), "albums_by_country") == before
+
+
+def test_rows_survive_an_upsert_that_cannot_write(spark, tmp_path, monkeypatch):
+    store, schema = TableStore(str(tmp_path)), T.StructType.fromDDL("id int, value string")
+    store.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], schema), "things")
+
+    def fail(*_, **__):
+        raise OSError("no room")
+
+    monkeypatch.setattr(TableStore, "_write", fail)
+    with pytest.raises(OSError) as stopped:
+        store.upsert(spark, spark.createDataFrame([(2, "c")], schema), "things", ["id"], schema)
+    left = spark.read.parquet(stopped.value.__notes__[0].split()[-1])
+    assert sorted(map(tuple, left.collect())) == [(1, "a"), (2, "c")]
