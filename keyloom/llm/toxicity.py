@@ -5,7 +5,7 @@ grades by how many telling words they hold, which gives the ordered grades 0 (cl
 shared by all grades; thresholds alone tell them apart.
 
 Features are words and the beginnings of words, so that inflected forms count.
-Only features that mark toxic texts far beyond chance are used.
+All features that mark toxic texts far beyond chance are used.
 """
 
 import math
@@ -25,7 +25,6 @@ from keyloom.llm.tokens import small_batches
 TRAINING_ROWS = 4000
 # Standard deviations by which a feature must exceed its expected toxic texts.
 LEAST_SIGNIFICANCE = 6.0
-MAX_FEATURES = 20_000
 # Texts of at least this expected severity count as toxic.
 TOXIC_SEVERITY = 0.5
 
@@ -139,9 +138,9 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROW
         F.count("*").alias("texts"), F.sum("toxic").alias("toxic_texts"))
     surplus = (F.col("toxic_texts") - F.col("texts") * share) / F.sqrt(
         F.col("texts") * share * (1 - share))
-    telling = (counted.withColumn("surplus", surplus).where(F.col("surplus") >= LEAST_SIGNIFICANCE)
-               .orderBy(F.desc("surplus"), "feature").limit(MAX_FEATURES))
-    index = {r["feature"]: i for i, r in enumerate(telling.select("feature").collect())}
+    # The training texts bound their number.
+    telling = counted.where(surplus >= LEAST_SIGNIFICANCE)
+    index = {r["feature"]: i for i, r in enumerate(telling.select("feature").orderBy("feature").collect())}
     if not index:
         return nothing
 
