@@ -237,29 +237,6 @@ class LanguageModel:
     counts: DataFrame  # bucket, its sorted keys and their totals
     buckets: int
 
-    def scorer(self):
-        """A function from a text to its number of words and summed log-probability.
-
-        It holds all counts in memory; ``score`` does not.
-        """
-        rows = self.counts.select("keys", "totals").collect()
-        known = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-        order = np.argsort(known)
-        known, totals = known[order], np.frombuffer(b"".join(r["totals"] for r in rows), np.int64)[order]
-
-        def score(text: str | None) -> tuple[int, float]:
-            block = Block()
-            block.add(text)
-            if not block.length:
-                return 0, 0.0
-            sequence, hashes, endings = block.arrays()
-            keys, _, pair_at = keys_of(sequence, hashes)
-            found = self.predictor.score(
-                np.array(block.sizes), sequence, hashes, endings, pair_at, look_up(keys, known, totals))
-            return block.length, float(found[0])
-
-        return score
-
 
 def count_keys(blocks: DataFrame, buckets: int) -> DataFrame:
     """Per bucket its keys that occur more than once, their totals, and its most frequent words.

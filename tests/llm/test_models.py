@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from keyloom.llm import pseudo_likelihood, toxicity
 
 random.seed(5)
@@ -12,6 +14,24 @@ def sentence(n=40):
     return " ".join(random.choices(WORDS, k=n))
 
 
+def text_scorer(model):
+    """A function from a text to its summed log-probability, with all of the model's counts in memory."""
+    rows = model.counts.select("keys", "totals").collect()
+    known, totals = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (
+        ("keys", np.uint64), ("totals", np.int64)))
+    order = np.argsort(known)
+
+    def score(text):
+        block = pseudo_likelihood.Block()
+        block.add(text)
+        sequence, hashes, endings = block.arrays()
+        keys, _, pair_at = pseudo_likelihood.keys_of(sequence, hashes)
+        found = pseudo_likelihood.look_up(keys, known[order], totals[order])
+        return float(model.predictor.score(np.array(block.sizes), sequence, hashes, endings, pair_at, found)[0])
+
+    return score
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     texts = [sentence() + (" grumblefoo" * random.randint(1, 5) if i % 4 == 0 else "") for i in range(600)]
     docs = documents([*texts, None, ""])
@@ -45,12 +65,12 @@ def test_word_order_of_the_corpus_scores_higher(documents):
     docs = documents([*texts, None, ""])
     model = pseudo_likelihood.train(docs)
     rows = {r.doc_id: r for r in pseudo_likelihood.score(docs, model).collect()}
-    score = model.scorer()
+    score = text_scorer(model)
     for i, text in enumerate(texts[:30]):
         words = text.split()
         random.shuffle(words)
-        assert score(text)[1] > score(" ".join(words))[1]
-        assert abs(rows[i].log_likelihood - score(text)[1]) < 1e-6 and rows[i].n_words == 12
+        assert score(text) > score(" ".join(words))
+        assert abs(rows[i].log_likelihood - score(text)) < 1e-6 and rows[i].n_words == 12
     assert (rows[300].n_words, rows[300].log_likelihood, rows[300].mean_log_likelihood) == (0, 0.0, None)
 
 
@@ -59,12 +79,12 @@ def test_rare_words_are_predicted_from_their_neighbours(spark, documents, tmp_pa
     texts = [frequent] * 20 + ["the1 oldest castlezz stands", "the2 fresh pretzelzz tastes"] * 10
     docs = documents(texts)
     model = pseudo_likelihood.train(docs)
-    score = model.scorer()
+    score = text_scorer(model)
     # Both words are as frequent and end alike: only their neighbours tell them apart.
-    assert score("the1 oldest castlezz stands")[1] > score("the1 oldest pretzelzz stands")[1]
-    assert score("the2 fresh pretzelzz tastes")[1] > score("the2 fresh castlezz tastes")[1]
+    assert score("the1 oldest castlezz stands") > score("the1 oldest pretzelzz stands")
+    assert score("the2 fresh pretzelzz tastes") > score("the2 fresh castlezz tastes")
     for row in pseudo_likelihood.score(docs, model).collect():
-        assert abs(row.log_likelihood - score(texts[row.doc_id])[1]) < 1e-6
+        assert abs(row.log_likelihood - score(texts[row.doc_id])) < 1e-6
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for row in pseudo_likelihood.run_pseudo_likelihood(spark, str(tmp_path)).collect():
-        assert abs(row.log_likelihood - score(texts[row.doc_id])[1]) < 1e-6
+        assert abs(row.log_likelihood - score(texts[row.doc_id])) < 1e-6

@@ -35,6 +35,23 @@ def test_links_equal_brute_force(vectors):
     assert lattice.linked_vectors(vectors.limit(0)).count() == 0
 
 
+def test_links_at_the_threshold_are_found(spark):
+    draw = np.random.default_rng(8)
+    n, size = 1500, 64
+    one = draw.normal(size=(n, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side = draw.normal(size=(n, size))
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    # Each vector has one partner, just above the least cosine.
+    cosine = lattice.MIN_COSINE + 1e-6
+    other = cosine * one + np.sqrt(1 - cosine**2) * side
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*one, *other])]
+    found = lattice.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = found.where("n_links = 1 and component_id = vec_id % 1500").count()
+    assert linked >= 0.99 * 2 * n
+
+
 def test_neighbours_reach_brute_force(vectors):
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 7 = 0"), k=5, block_rows=30).collect()
     usable = {i: np.array(v) for i, v, _ in ROWS if i < 100 or i == 104}
