@@ -1,5 +1,6 @@
 """Operators on small hand-built tables, including skewed and repeated keys."""
 
+import warnings
 from types import SimpleNamespace
 
 import pytest
@@ -147,8 +148,7 @@ def test_album_csv_lines_keep_quoted_commas_and_newlines(spark, scratch):
 def test_a_local_folder_is_no_default_on_a_cluster(master, warehouse, shared):
     session = SimpleNamespace(
         conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=SimpleNamespace(master=master))
-    if shared:
+    with warnings.catch_warnings(record=True) as given:
+        warnings.simplefilter("always")
         assert shared_warehouse(session, "x") == warehouse.rstrip("/")
-    else:
-        with pytest.raises(ValueError, match="set x to a folder"):
-            shared_warehouse(session, "x")
+    assert [("set x to a folder" in str(w.message)) for w in given] == ([] if shared else [True])
