@@ -10,6 +10,7 @@ from keyloom.__main__ import jobs
 # Job and how many rows it returns.
 JOBS = [
     ("album_history", 3),
+    ("albums_by_country", 2),
 ]
 
 
