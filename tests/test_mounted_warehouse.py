@@ -11,6 +11,7 @@ from keyloom.__main__ import jobs
 JOBS = [
     ("album_history", 3),
     ("albums_by_country", 2),
+    ("albums_by_decade_and_country_sql", 0),
 ]
 
 
