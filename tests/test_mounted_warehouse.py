@@ -12,6 +12,7 @@ JOBS = [
     ("album_history", 3),
     ("albums_by_country", 2),
     ("albums_by_decade_and_country_sql", 0),
+    ("albums_by_decade_and_country", 2),
 ]
 
 
