@@ -13,6 +13,7 @@ JOBS = [
     ("albums_by_country", 2),
     ("albums_by_decade_and_country_sql", 0),
     ("albums_by_decade_and_country", 2),
+    ("clean_performers", 2),
 ]
 
 
