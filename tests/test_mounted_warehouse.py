@@ -14,6 +14,7 @@ JOBS = [
     ("albums_by_decade_and_country_sql", 0),
     ("albums_by_decade_and_country", 2),
     ("clean_performers", 2),
+    ("albums_for_country_year", 0),
 ]
 
 
