@@ -15,6 +15,7 @@ JOBS = [
     ("albums_by_decade_and_country", 2),
     ("clean_performers", 2),
     ("albums_for_country_year", 0),
+    ("stream_keyword_counts_dedup", 1),
 ]
 
 
