@@ -16,6 +16,7 @@ JOBS = [
     ("clean_performers", 2),
     ("albums_for_country_year", 0),
     ("stream_keyword_counts_dedup", 1),
+    ("stream_keyword_counts_event_time", 1),
 ]
 
 
