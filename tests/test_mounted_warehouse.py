@@ -17,6 +17,7 @@ JOBS = [
     ("albums_for_country_year", 0),
     ("stream_keyword_counts_dedup", 1),
     ("stream_keyword_counts_event_time", 1),
+    ("load_albums", 2),
 ]
 
 
