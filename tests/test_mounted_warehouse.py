@@ -18,6 +18,7 @@ JOBS = [
     ("stream_keyword_counts_dedup", 1),
     ("stream_keyword_counts_event_time", 1),
     ("load_albums", 2),
+    ("load_countries", 2),
 ]
 
 
