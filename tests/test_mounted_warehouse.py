@@ -19,6 +19,7 @@ JOBS = [
     ("stream_keyword_counts_event_time", 1),
     ("load_albums", 2),
     ("load_countries", 2),
+    ("load_music", 3),
 ]
 
 
