@@ -20,6 +20,7 @@ JOBS = [
     ("load_albums", 2),
     ("load_countries", 2),
     ("load_music", 3),
+    ("load_unemployment", 1),
 ]
 
 
