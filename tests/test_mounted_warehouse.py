@@ -21,6 +21,7 @@ JOBS = [
     ("load_countries", 2),
     ("load_music", 3),
     ("load_unemployment", 1),
+    ("load_weather", 1),
 ]
 
 
