@@ -22,6 +22,7 @@ JOBS = [
     ("load_music", 3),
     ("load_unemployment", 1),
     ("load_weather", 1),
+    ("load_performers", 2),
 ]
 
 
