@@ -23,6 +23,7 @@ JOBS = [
     ("load_unemployment", 1),
     ("load_weather", 1),
     ("load_performers", 2),
+    ("load_weather_dimensions", 1),
 ]
 
 
