@@ -24,6 +24,7 @@ JOBS = [
     ("load_weather", 1),
     ("load_performers", 2),
     ("load_weather_dimensions", 1),
+    ("migrate_table", 2),
 ]
 
 
