@@ -25,6 +25,7 @@ JOBS = [
     ("load_performers", 2),
     ("load_weather_dimensions", 1),
     ("migrate_table", 2),
+    ("normalise_countries", 2),
 ]
 
 
