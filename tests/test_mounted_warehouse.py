@@ -26,6 +26,7 @@ JOBS = [
     ("load_weather_dimensions", 1),
     ("migrate_table", 2),
     ("normalise_countries", 2),
+    ("performer_careers", 2),
 ]
 
 
