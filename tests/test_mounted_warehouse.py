@@ -27,6 +27,7 @@ JOBS = [
     ("migrate_table", 2),
     ("normalise_countries", 2),
     ("performer_careers", 2),
+    ("performers_by_style", 3),
 ]
 
 
