@@ -28,6 +28,7 @@ JOBS = [
     ("normalise_countries", 2),
     ("performer_careers", 2),
     ("performers_by_style", 3),
+    ("repair_album_credits", 0),
 ]
 
 
