@@ -29,6 +29,7 @@ JOBS = [
     ("performer_careers", 2),
     ("performers_by_style", 3),
     ("repair_album_credits", 0),
+    ("roll_up_keyword_counters", 1),
 ]
 
 
