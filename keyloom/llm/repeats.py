@@ -241,7 +241,8 @@ def repeated_spans(docs: DataFrame, staging: Staging, anchor_bytes: int = ANCHOR
     texts = docs.select(row_key().alias("doc_id"), F.col("text").cast("string").cast("binary"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        # Some hundred bytes of numbers are held for each byte of text.
+        for batch in small_batches(batches, 100, 1 << 20):
             of, first, last, anchor, content = stretches([t or b"" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(of)), pa.array(first.astype(np.int32)),

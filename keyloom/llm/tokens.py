@@ -17,8 +17,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import regex
 
-# Chunks that a worker keeps; a full store is emptied.
-CACHE_WORDS = 1_000_000
+# Chunks that a worker keeps, in all its later tasks too; a full store is emptied.
+CACHE_WORDS = 250_000
 # Bytes that a worker takes on at once, if they are more than one row.
 BATCH_BYTES = 4 << 20
 

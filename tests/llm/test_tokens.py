@@ -80,3 +80,12 @@ def test_repeated_and_missing_ids_are_documents_of_their_own(spark, tmp_path):
     got = sorted(tuple(r) for r in token_files.run_token_files(spark, str(tmp_path)).select("start", "n_tokens").collect())
     assert len(got) == len(rows)
     assert all(a[0] + a[1] == b[0] for a, b in zip(got, got[1:]))
+
+
+def test_an_encoder_keeps_a_bounded_number_of_words():
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"), merge=lambda word: [len(word)])
+    most = 0
+    for start in range(0, 400_000, 10_000):
+        encoder.encode(" ".join("".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(start, start + 10_000)))
+        most = max(most, len(encoder))
+    assert 100_000 < most <= 250_000
