@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     entries = classes.select("doc", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = staging.write(entries.join(sizes, "bucket"), "shared")
-    candidates = shared.groupBy("doc").agg(F.sum("size").alias("mass"))
+    # Written first: by its measured size, Spark can send this short list to the texts instead of shuffling those.
+    candidates = staging.write(shared.groupBy("doc").agg(F.sum("size").alias("mass")), "candidates")
     sets = staging.write(
         shingle_sets(texts.join(candidates.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")), "sets")
 
@@ -253,7 +254,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         strays.where(~small), members.join(contested, "bucket", "left_semi"), sets, min_similarity)
     links = staging.write(links.union(similar(more, sets, min_similarity)).union(blocks), "all-links")
     groups = connected_components(links, staging, "all")
-    for name in ("sets", "shared", "members", "links"):
+    for name in ("sets", "shared", "candidates", "members", "links"):
         staging.drop(name)
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
         "shingle_set", F.coalesce("component", "doc").alias("group_id"))

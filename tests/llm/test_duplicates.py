@@ -151,3 +151,22 @@ def test_texts_keep_no_half_characters(documents):
     texts = ["\ufffdã" + "é" * 150 + "\ufffd", "üţ" + "é" * 150]
     got = {r.doc_id: r.kept for r in repeats.remove_repeats(documents(texts), as_text=True).collect()}
     assert got == {0: "\ufffd\ufffd", 1: "ü"}
+
+
+def test_texts_are_not_shuffled_to_find_the_few_that_share_a_band(spark, documents, monkeypatch):
+    # Made-up texts: half of them are alike in pairs.
+    words = [[f"w{i}x{j}" for j in range(40)] for i in range(400)]
+    docs = documents([" ".join(w) for w in words] + [" ".join(w[:-1]) for w in words])
+    chosen = []
+    shingle_sets = minhash.shingle_sets
+    monkeypatch.setattr(minhash, "shingle_sets", lambda texts: chosen.append(texts) or shingle_sets(texts))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    try:
+        found = minhash.near_duplicates(docs)
+        assert found.where("not kept").count() == 400
+        # Read again: the lists that the plan was made from are gone by now.
+        plan = chosen[0]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
