@@ -76,6 +76,14 @@ def cells(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES, scale
     return keys
 
 
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long lists without nulls as rows of a matrix, without a Python object per number."""
+    lengths = np.diff(column.offsets.to_numpy())
+    if (lengths != lengths[0]).any():
+        raise ValueError("vectors differ in length")
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Link equally labelled vectors whose cosine is at least ``min_cosine``.
 
@@ -97,7 +105,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = cells(np.array(batch.column(2).to_pylist()))
+            keys = cells(matrix(batch.column(2)))
             n, tables, each = keys.shape
             rows = pa.array(np.repeat(np.arange(n), tables * each))
             yield pa.RecordBatch.from_arrays([
@@ -121,7 +129,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (np.array(batch.column(c).to_pylist()) for c in ("va", "vb"))
+            x, y = matrix(batch.column("va")), matrix(batch.column("vb"))
             cosine = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
             yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(cosine >= min_cosine))
 

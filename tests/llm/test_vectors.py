@@ -1,6 +1,7 @@
 """Embedding links and nearest neighbours against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyloom.llm import lattice, neighbours
@@ -52,6 +53,16 @@ def test_links_at_the_threshold_are_found(spark):
     assert linked >= 0.99 * 2 * n
 
 
+def test_vectors_are_read_as_a_matrix_in_place():
+    vectors = pa.array([[0.0, 0.0], [1.0, 2.0], [3.0, 4.0]])
+    rows = lattice.matrix(vectors.slice(1))
+    assert rows.tolist() == [[1.0, 2.0], [3.0, 4.0]]
+    # No number is copied, so a batch of many pairs costs no Python object for each.
+    assert np.shares_memory(rows, vectors.values.to_numpy())
+    with pytest.raises(ValueError, match="differ in length"):
+        lattice.matrix(pa.array([[1.0], [1.0, 2.0, 3.0]]))
+
+
 def test_neighbours_reach_brute_force(vectors):
     found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 7 = 0"), k=5, block_rows=30).collect()
     usable = {i: np.array(v) for i, v, _ in ROWS if i < 100 or i == 104}
