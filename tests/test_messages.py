@@ -293,3 +293,28 @@ def test_earliest_copy_stream_is_exact_in_any_arrival_order(spark, scratch, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     retracted = spark.read.schema(counters.COUNTER_SCHEMA).parquet(table).where("count < 0").count()
     assert retracted > 0
+
+
+def test_earliest_copy_stream_takes_back_replaced_copies_after_a_restart(spark, scratch):
+    src = os.path.join(scratch, "stream_src_replaced")
+    os.makedirs(src, exist_ok=True)
+    table, ckpt = os.path.join(scratch, "replaced_table"), os.path.join(scratch, "replaced_ckpt")
+    early, late = _t("2024-01-01 01:00:01"), _t("2024-01-01 01:00:11")
+    # Made-up messages for the test, one file per run of the stream, and the counts after it.
+    runs = [
+        ([(1, late, late, "love"), (2, late, late, "hate"), (3, early, early, "love :)")],
+         [("hate", "15", 1), ("joy", "05", 1), ("love", "05", 1), ("love", "15", 1)]),
+        ([(1, early, early, "love"), (1, late, late, "hate"), (2, late, late, None), (3, early, early, "love :)")],
+         [("joy", "05", 1), ("love", "05", 2)]),
+        ([(1, early, early, "hate"), (2, late, late, "a love"), (4, late, late, "love")],
+         [("hate", "05", 1), ("joy", "05", 1), ("love", "05", 1), ("love", "15", 1)]),
+    ]
+    for i, (rows, want) in enumerate(runs):
+        _write_messages(os.path.join(src, f"part{i:02d}.parquet"), rows)
+        s = stream.read_message_stream(spark, src, "part*.parquet")
+        query = stream.start_keyword_counter(spark, s, table, ckpt, dedup_ids="earliest", available_now=True)
+        query.awaitTermination()
+        got = stream.counter_totals(spark, table).collect()
+        assert sorted((r.keyword, r.interval[-2:], r["count"]) for r in got) == want
+        # Ids are remembered by an aggregation, without a call to Python per id.
+        assert {o["operatorName"] for p in query.recentProgress for o in p["stateOperators"]} == {"stateStoreSave"}
