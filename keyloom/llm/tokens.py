@@ -10,6 +10,7 @@ pre-token: the library's own model by default.
 import json
 import os
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
@@ -76,7 +77,8 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.merge = merge or (lambda word: [t.id for t in self.library.model.tokenize(word)])
+        tokenize = self.library.model.tokenize
+        self.merge = merge or (lambda word: [t.id for t in tokenize(word)])
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.lowers = spec["normalizer"] is not None
@@ -90,17 +92,33 @@ class TextEncoder(dict):
         special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
         self.special = re.compile(f"({special})").split
         self.letters = {b: ord(c) for b, c in byte_letters().items()}
+        self.space = chr(self.letters[ord(" ")])
 
     def _merged(self, word: str) -> bytes:
-        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        if word.isascii() and word[word[:1] == " ":].isalpha():
+            letters = word.replace(" ", self.space)  # the other letters stand for themselves
+        else:
+            letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
         return array("I", self.merge(letters)).tobytes()
 
-    def __missing__(self, chunk: str) -> bytes:
+    def _words(self, chunk: str) -> list[str]:
+        """The pre-tokens of ``chunk``, or what is before and after its last letter or digit.
+
+        Neither letters alone nor punctuation at the end need the pattern.
+        """
+        if chunk[chunk[:1] == " ":].isalpha():
+            return [chunk]
+        stem = chunk.rstrip(string.punctuation)
+        if stem != chunk and stem[-1:].isalnum():
+            return [stem, chunk[len(stem):]]
         if not chunk.isascii() and any(unicodedata.category(c) in ("No", "Nl") for c in chunk):
             raise UnusualWord
         if chunk[:1] == " " and not chunk[1:2].strip():  # belongs to the white space after it
             raise UnusualWord
-        words = self.split_usual(chunk)
+        return self.split_usual(chunk)
+
+    def __missing__(self, chunk: str) -> bytes:
+        words = self._words(chunk)
         if len(words) > 1:
             ids = b"".join([self[word] for word in words])
             if len(self) < CACHE_WORDS // 2:  # the other half is left to single words

@@ -33,6 +33,18 @@ def test_encoding_and_decoding_equal_the_library(name):
         assert ranks.decode(as_bytes(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_and_punctuation_after_them_need_no_pattern(name):
+    library, encoder = Tokenizer.from_file(tokenizer_path(name)), TextEncoder(tokenizer_path(name))
+    pattern, split = encoder.split_usual, []
+    encoder.split_usual = lambda chunk: split.append(chunk) or pattern(chunk)
+    text = "Some words, some (more) Wörter!? And_ dogs' 日本... it's' 12%, a²! e\u0301, x$$$"
+    assert encoder.encode(text[:27]) == as_bytes(library.encode(text[:27], add_special_tokens=False).ids)
+    assert not [chunk for chunk in split if chunk.strip()[:1].isalpha()]
+    for end in range(len(text)):
+        assert encoder.encode(text[:end]) == as_bytes(library.encode(text[:end], add_special_tokens=False).ids)
+
+
 def test_pack_places_every_token_once_without_padding():
     lengths = [1, 1, 5000, 4096, 17, 300, 300, 9000]
     pieces = packing.pack(lengths, 4096)
